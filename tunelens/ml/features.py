@@ -1,0 +1,60 @@
+"""Feature preparation: vector assembly, standardization and principal components.
+
+Fitting steps return ``(model, DataFrame)``.  Fits are distributed aggregations
+(means and variances, a covariance matrix); only feature-by-feature results
+reach the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
+    """Pack numeric columns into one vector column (nulls are an error: drop them first)."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
+
+
+def standardize(df: DataFrame, col: str = "features", out: str = "scaled", fit_on: DataFrame | None = None):
+    """Centre each component on its mean and divide by its sample standard deviation.
+
+    The scaler is fitted on ``fit_on`` (training rows) when given, else on ``df``.
+    A constant component becomes 0.  Returns ``(model, transformed)``.
+    """
+    scaler = StandardScaler(inputCol=col, outputCol=out, withMean=True, withStd=True)
+    model = scaler.fit(fit_on if fit_on is not None else df)
+    return model, model.transform(df)
+
+
+def pca_fit(df: DataFrame, col: str, k: int, out: str = "components"):
+    """Fit the top ``k`` principal components of a (standardized) vector column."""
+    return PCA(k=k, inputCol=col, outputCol=out).fit(df)
+
+
+def pca_variance(df: DataFrame, col: str, k: int) -> list[float]:
+    """Share of total variance carried by each of the top ``k`` components."""
+    return [float(v) for v in pca_fit(df, col, k).explainedVariance.toArray()]
+
+
+def pca_project(df: DataFrame, col: str, k: int, out: str = "components", fit_on: DataFrame | None = None):
+    """Project onto the top ``k`` components (no extra centring: standardize first).
+
+    Returns ``(model, transformed)``.
+    """
+    model = pca_fit(fit_on if fit_on is not None else df, col, k, out)
+    return model, model.transform(df)
+
+
+def vector_column_to_array(col: str) -> F.Column:
+    """A vector column as ``array<double>``, for storage and SQL."""
+    return vector_to_array(F.col(col), "float64")
+
+
+def array_column_to_vector(col: str) -> F.Column:
+    """An ``array<double>`` column as an MLlib dense vector."""
+    return array_to_vector(F.col(col))
