@@ -241,18 +241,18 @@ NUMERIC_FEATURE_SUMMARY_SQL = "WITH" + AUDIO_FEATURES_SQL + "\n" + "\nUNION ALL\
 
 _COMPLETE = " AND ".join(f"{b} IS NOT NULL AND NOT isnan({b})" for b in _BAND_NAMES)
 
-_LABELLED_CTE = REPORT_SONGS_SQL + "," + AUDIO_FEATURES_SQL + f""",
+LABELLED_FEATURES_CTE = REPORT_SONGS_SQL + "," + AUDIO_FEATURES_SQL + f""",
 labelled AS (SELECT g.track_id, g.genre, a.* EXCLUDE (instance_name)
              FROM audio a JOIN clean_labels g ON g.track_id = substring(a.instance_name, 2, 18)
              WHERE g.genre IS NOT NULL)
 """
 
-ELECTRONIC_CLASS_BALANCE_SQL = "WITH" + _LABELLED_CTE + """
+ELECTRONIC_CLASS_BALANCE_SQL = "WITH" + LABELLED_FEATURES_CTE + """
 SELECT (CASE WHEN genre = 'Electronic' THEN 1 ELSE 0 END)::INTEGER AS is_electronic, count(*)::BIGINT AS rows
 FROM labelled GROUP BY 1
 """
 
-GENRE_INDEX_SQL = "WITH" + _LABELLED_CTE + """
+GENRE_INDEX_SQL = "WITH" + LABELLED_FEATURES_CTE + """
 SELECT genre, count(*)::BIGINT AS rows, (row_number() OVER (ORDER BY count(*) DESC, genre) - 1)::INTEGER AS label_index
 FROM labelled GROUP BY genre
 """
@@ -276,7 +276,7 @@ SELECT * FROM ({FEATURE_CORRELATIONS_SQL})
 WHERE attr_a < attr_b AND corr > {HIGH_CORRELATION} AND corr < 1
 """
 
-_COMPLETE_LABELLED = "WITH" + _LABELLED_CTE + f", complete_labelled AS (SELECT * FROM labelled WHERE {_COMPLETE})\n"
+_COMPLETE_LABELLED = "WITH" + LABELLED_FEATURES_CTE + f", complete_labelled AS (SELECT * FROM labelled WHERE {_COMPLETE})\n"
 
 STANDARDIZED_FEATURES_SQL = _COMPLETE_LABELLED + "SELECT track_id, genre, [" + ", ".join(
     f"CASE WHEN stddev_samp({b}) OVER () = 0 THEN 0.0 "
