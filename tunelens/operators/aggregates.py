@@ -153,14 +153,18 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearso
     cols = list(cols)
     complete = drop_incomplete(df.select(*[F.col(c).cast("double").alias(c) for c in cols]), cols)
     vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(complete).select("_v")
-    n = complete.count()
+    # one pass: the row count and which columns are constant (their correlations are undefined)
+    stats = complete.agg(F.count(F.lit(1)).alias("_n"),
+                         *[(F.min(c) == F.max(c)).alias(f"_const{i}") for i, c in enumerate(cols)]).head()
+    n = stats["_n"]
+    constant = [bool(stats[f"_const{i}"]) for i in range(len(cols))]
     values: list[list[float | None]] = [[None] * len(cols) for _ in cols]
     if n >= 2:
         matrix = Correlation.corr(vectors, "_v", method).head()[0].toArray()
         for i in range(len(cols)):
             for j in range(len(cols)):
                 v = float(matrix[i, j])
-                if math.isnan(v) or math.isnan(float(matrix[i, i])) or math.isnan(float(matrix[j, j])):
+                if constant[i] or constant[j] or math.isnan(v):
                     values[i][j] = None
                 elif i == j:
                     values[i][j] = 1.0
