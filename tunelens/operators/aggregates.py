@@ -215,8 +215,12 @@ def prune_inactive(df: DataFrame, user: str, item: str, weight: str,
     ``(pruned_rows, cuts)`` where ``cuts`` holds ``user_q`` and ``item_q``.
     Rows with a null user or item are dropped.
     """
-    breadth = user_breadth(df.where(F.col(user).isNotNull()), user, item, "_n")
-    popularity = item_popularity(df.where(F.col(item).isNotNull()), item, weight, "_w")
+    from tunelens.session import freeze
+
+    # one row per user and per item; both feed a cut and a semi-join, so they are
+    # computed once and frozen rather than re-derived from the rows four times
+    breadth = freeze(user_breadth(df.where(F.col(user).isNotNull()), user, item, "_n"))
+    popularity = freeze(item_popularity(df.where(F.col(item).isNotNull()), item, weight, "_w"))
     cuts_user = exact_quantiles(breadth, "_n", {"user_q": fraction})
     cuts_item = exact_quantiles(popularity, "_w", {"item_q": fraction})
     user_q = cuts_user.scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.operators.aggregates import approx_quantiles, exact_quantiles
+from tunelens.session import freeze
 
 
 def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str = "idx") -> DataFrame:
@@ -24,8 +25,8 @@ def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str
     tagged = (counts.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_mono", F.monotonically_increasing_id()))
+    tagged = freeze(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))

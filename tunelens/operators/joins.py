@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 def blocked_keys(blocked: DataFrame, key: str, accepted: DataFrame | None = None,
                  accepted_key: str | None = None) -> DataFrame:
-    """Distinct blocked keys, less any key on the accepted list."""
-    keys = blocked.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    """Blocked keys, less any key on the accepted list.
+
+    Repeated keys are left in: an anti- or semi-join only tests membership, so
+    they cannot multiply rows, and skipping the distinct saves a shuffle.
+    """
+    keys = blocked.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
     if accepted is not None:
         ok = accepted.select(F.col(accepted_key or key).alias("_key"))
         keys = keys.join(ok, "_key", "left_anti")
@@ -25,8 +29,8 @@ def exclude_keys(df: DataFrame, blocked: DataFrame, on: str, blocked_key: str |
                  accepted: DataFrame | None = None, accepted_key: str | None = None) -> DataFrame:
     """Remove rows whose ``on`` value is a blocked key (unless it is also accepted).
 
-    A left anti-join against distinct keys: rows are never multiplied however
-    often a key is listed, and rows with a null key stay.
+    A left anti-join: rows are never multiplied however often a key is listed,
+    and rows with a null key stay.
     """
     keys = blocked_keys(blocked, blocked_key or on, accepted, accepted_key)
     return df.join(keys, df[on] == keys["_key"], "left_anti")

@@ -230,9 +230,12 @@ def interaction_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
                                                         F.col("idx").alias("song_idx"))
     encoded = (sided.join(users, "user_id").join(songs, "song_id")
                .select("user_id", "song_id", "user_idx", "song_idx", "rating", "split"))
-    split = materialize(encoded, new_work_path(spark, "interaction_split"))
-    train = materialize(split.where(F.col("split") == "train"), new_work_path(spark, "train_listens"))
-    test = materialize(split.where(F.col("split") == "test"), new_work_path(spark, "test_listens"))
+    # one write, partitioned by side: the training and test tables are its two folders
+    path = new_work_path(spark, "interaction_split")
+    encoded.write.partitionBy("split").parquet(path)
+    split = spark.read.parquet(path).select("user_id", "song_id", "user_idx", "song_idx", "rating", "split")
+    train = spark.read.parquet(f"{path}/split=train")
+    test = spark.read.parquet(f"{path}/split=test")
     return {"index": index, "split": split, "train": train, "test": test}
 
 

@@ -76,6 +76,16 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
+    """Write ``df`` as a Parquet table under the work root and return the copy.
+
+    Used for small derived tables that several later steps read: they are
+    computed once, and later plans start from the written copy (one job, and
+    a lineage cut that survives lost executors).
+    """
+    return materialize(df, new_work_path(df.sparkSession, name))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
