@@ -223,3 +223,70 @@ def test_binary_ndcg_and_ap_agree_with_rankingevaluator(spark, ranking_case):
     counts = ones.groupBy("user_id").count().withColumnRenamed("count", "relevant")
     ap = ranking.average_precision_at_k(judged, counts, 5, relevant=F.col("hit")).head()["ap"]
     assert round(ap, 6) == round(RankingEvaluator(metricName="meanAveragePrecisionAtK", k=5).evaluate(pairs), 6)
+
+
+def test_composite_ndcg_and_map_variants(spark, ranking_case):
+    lists, truth = ranking_case
+    assert round(ranking.ndcg_at_k(lists, truth, 5).head()["ndcg"], 6) == 0.735007
+    assert round(ranking.ndcg_at_k(lists, truth, 5, ideal="listed").head()["ndcg"], 6) == 0.96394
+    pooled = ranking.ndcg_at_k(lists, truth, 5, average="pooled").head()
+    assert pooled["users"] == 1 and round(pooled["ndcg"], 6) == 0.735007
+    assert round(ranking.map_at_k(lists, truth, 5).head()["map"], 6) == 0.555556
+    assert round(ranking.map_at_k(lists, truth, 5, variant="running_agreement").head()["map"], 6) == 0.613333
+
+
+def test_zero_unjudged_sets_missing_truth_to_zero(spark):
+    df = spark.createDataFrame([("a", 3.0, 2.5), ("b", None, 1.5)], "i string, t double, p double")
+    got = {r["i"]: (r["t"], r["p"]) for r in ranking.zero_unjudged(df, "t", ["t", "p"]).collect()}
+    assert got == {"a": (3.0, 2.5), "b": (0.0, 0.0)}
+
+
+def test_interaction_split_can_guarantee_training_rows(spark):
+    from tunelens.operators.splits import interaction_split
+
+    df = spark.range(4000).select((F.col("id") % 500).alias("u"), F.col("id").alias("s"))
+    plain = interaction_split(df, F.lit(False), 0.5, seed=3, key_cols=["u", "s"])
+    covered = interaction_split(df, F.lit(False), 0.5, seed=3, key_cols=["u", "s"], ensure_coverage=["u"])
+    orphans = plain.groupBy("u").agg(F.count_if(F.col("split") == "train").alias("t")).where("t = 0").count()
+    assert orphans > 0
+    assert covered.groupBy("u").agg(F.count_if(F.col("split") == "train").alias("t")).where("t = 0").count() == 0
+    assert covered.count() == df.count()
+
+
+def test_flatten_ranks_by_score_not_item(spark):
+    from tunelens.ml.recommender import flatten_recommendations
+
+    recs = spark.createDataFrame([(7, [(2, 1.0), (1, 9.0)])],
+                                 "u int, recommendations array<struct<item:int,rating:float>>")
+    rows = {r["item"]: r["rank"] for r in flatten_recommendations(recs, "u", "item").collect()}
+    assert rows == {1: 1, 2: 2}
+
+
+def test_fixed_width_cuts_and_wrappers(spark):
+    from tunelens.operators.encoding import index_ids, quantile_buckets
+    from tunelens.operators.filters import cut_fixed_width
+
+    # made-up report lines for the test, shaped like the mismatch report
+    lines = spark.createDataFrame([("ERROR: <SO0000000000000001 TR0000000000000001> x",), ("short",)], "line string")
+    got = sorted(tuple(r) for r in cut_fixed_width(lines, {"song": (9, 18), "track": (28, 18)}).collect())
+    assert got == [("", ""), ("SO0000000000000001", "TR0000000000000001")]
+    values = [1] * 60 + [2] * 15 + [3] * 7 + [5] * 8 + [20] * 10
+    df = spark.createDataFrame([(v, f"u{v}") for v in values], "v int, u string")
+    cuts, bucketed = quantile_buckets(df, "v", 6)
+    assert cuts == [1, 2, 5] and bucketed.where("v = 3").head()["bucket"] == 2.0
+    idx = {(r["kind"], r["id"]): r["idx"] for r in index_ids(df, {"user": "u"}).collect()}
+    assert idx[("user", "u1")] == 0 and idx[("user", "u2")] == 1
+
+
+def test_dataset_sizes_skip_empty_files(spark):
+    from tunelens.sources.text import dataset_sizes
+
+    root = tempfile.mkdtemp()
+    os.makedirs(os.path.join(root, "a"))
+    os.makedirs(os.path.join(root, "b"))
+    with open(os.path.join(root, "a", "x.txt"), "w") as f:
+        f.write("hello\n")
+    open(os.path.join(root, "a", "_SUCCESS"), "w").close()
+    open(os.path.join(root, "b", "_SUCCESS"), "w").close()
+    rows = dataset_sizes(spark, root).collect()
+    assert [(os.path.basename(r["dataset"]), r["files"], r["total_bytes"]) for r in rows] == [("a", 1, 6)]

@@ -116,6 +116,15 @@ def approx_quantiles(df: DataFrame, col: str, fractions: dict[str, float], rel_e
             .select(*[F.col("_q")[i].alias(name) for i, name in enumerate(fractions)]))
 
 
+def quantiles(df: DataFrame, col: str, probs: Sequence[float] = (0.25,), rel_error: float = 0.0) -> DataFrame:
+    """One row with a column ``q<i>`` per probability: exact discrete quantiles
+    when ``rel_error`` is 0, sketch-based ones within ``rel_error * n`` ranks otherwise."""
+    names = {f"q{i}": p for i, p in enumerate(probs)}
+    if rel_error > 0:
+        return approx_quantiles(df, col, names, rel_error)
+    return exact_quantiles(df, col, names)
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], name: str = "attribute") -> DataFrame:
     """Count, mean, sample standard deviation, min and max per column, one row each.
 

@@ -37,6 +37,16 @@ def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str
                     .cast("int").alias(idx_name)))
 
 
+def index_ids(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """One dictionary for several id columns: rows (kind, id, rows, idx), where
+    ``cols`` maps a kind name to its column; indexes are per kind."""
+    out = None
+    for kind, col in cols.items():
+        part = dense_index(df, col).select(F.lit(kind).alias("kind"), F.col(col).alias("id"), "rows", "idx")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def index_labels(df: DataFrame, col: str, out: str = "label_index", count_name: str = "rows") -> DataFrame:
     """Class name to 0-based index, most frequent first, ties by name ascending."""
     return dense_index(df, col, count_name=count_name, idx_name=out)
@@ -71,3 +81,12 @@ def apply_buckets(df: DataFrame, col: str, cuts: DataFrame | list, out: str = "b
     for p in sorted(set(points)):
         size = size + F.when(value >= F.lit(p), 1).otherwise(0)
     return df.withColumn(out, F.when(value.isNotNull(), size.cast("double")))
+
+
+def quantile_buckets(df: DataFrame, col: str, n: int = 6, rel_error: float = 0.0, out: str = "bucket"):
+    """Ordinal buckets from n-quantile cut points of ``col``; returns
+    ``(cuts, bucketed)`` so the cut points stay visible (skewed data can
+    collapse several cuts into one)."""
+    cuts = bucket_cuts(df.where(F.col(col).isNotNull()), col, n, rel_error)
+    points = list(cuts.head()["cuts"] or [])
+    return points, apply_buckets(df, col, points, out)

@@ -73,3 +73,11 @@ def threshold_flags(df: DataFrame, cols: Mapping[str, str], threshold: float = 1
     """For each ``{source: flag}``, flag = 1 when source >= threshold, else 0."""
     return df.withColumns({flag: F.coalesce((F.col(src) >= F.lit(threshold)).cast("int"), F.lit(0))
                            for src, flag in cols.items()})
+
+
+def cut_fixed_width(lines: DataFrame, fields: Mapping[str, tuple[int, int]], col: str = "line",
+                    keep: Iterable[str] = ()) -> DataFrame:
+    """Columns cut from fixed-width text: ``{name: (start, length)}``, 1-based,
+    counting characters; short lines give what exists."""
+    return lines.select(*keep, *[F.substring(F.col(col), start, length).alias(name)
+                                 for name, (start, length) in fields.items()])

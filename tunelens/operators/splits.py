@@ -56,15 +56,25 @@ def stratified_split(df: DataFrame, label: str, fraction: float | Mapping[object
 
 
 def interaction_split(df: DataFrame, pinned: Column, test_fraction: float = 0.2, seed: int = 6,
-                      key_cols: Sequence[str] | None = None, out: str = "split") -> DataFrame:
+                      key_cols: Sequence[str] | None = None, out: str = "split",
+                      ensure_coverage: Sequence[str] = ()) -> DataFrame:
     """Recommender split: rows where ``pinned`` holds (singleton users or items) are
     always ``train``; every other row is ``test`` with probability ``test_fraction``.
 
     The decision for unpinned rows is the one ``random_split`` would make with
     weights (1 - test_fraction, test_fraction) on the same key columns.
+    ``ensure_coverage`` names key columns (such as the user) whose every value
+    must keep a training row: rows of a value left with none go back to
+    training, so the model can score that value's held-out rows.
     """
     u = row_fraction(seed, *(key_cols or df.columns))
     threshold = F.lit(1.0 - float(test_fraction))
     side = F.when(F.coalesce(pinned, F.lit(False)), F.lit("train")).when(
         u < threshold, F.lit("train")).otherwise(F.lit("test"))
-    return df.withColumn(out, side)
+    out_df = df.withColumn(out, side)
+    for key in ensure_coverage:
+        covered = (out_df.where(F.col(out) == "train").select(F.col(key).alias("_covered")).distinct())
+        out_df = (out_df.join(covered, out_df[key].eqNullSafe(covered["_covered"]), "left")
+                  .withColumn(out, F.when(F.col("_covered").isNull(), F.lit("train")).otherwise(F.col(out)))
+                  .drop("_covered"))
+    return out_df

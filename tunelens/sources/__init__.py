@@ -3,6 +3,8 @@
 from tunelens.sources.tables import SCHEMAS, read_table
 from tunelens.sources.text import (
     count_records,
+    dataset_sizes,
+    summarize_listing,
     list_files,
     read_delimited,
     read_lines,
@@ -19,6 +21,8 @@ from tunelens.sources.sidecar import (
 __all__ = [
     "SCHEMAS",
     "count_records",
+    "dataset_sizes",
+    "summarize_listing",
     "list_files",
     "parse_delimited_lines",
     "read_delimited",

@@ -79,3 +79,19 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
             .select(F.col("path"), F.col("length").alias("size_bytes"),
                     F.col("modificationTime").alias("modified_at")))
+
+
+def summarize_listing(listing: DataFrame) -> DataFrame:
+    """Per dataset folder of a (path, size_bytes, modified_at) listing: the number
+    of non-empty files, their bytes and the latest modification.  Zero-byte
+    markers are left out, so a folder of only empty files has no row."""
+    return (listing.where(F.col("size_bytes") > 0)
+            .groupBy(dataset_of_path("path").alias("dataset"))
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.sum("size_bytes").cast("long").alias("total_bytes"),
+                 F.max("modified_at").alias("last_modified")))
+
+
+def dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """File count and bytes per dataset folder below ``root``, from file metadata only."""
+    return summarize_listing(list_files(spark, root))
