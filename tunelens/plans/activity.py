@@ -14,7 +14,7 @@ from tunelens.operators.splits import interaction_split as split_interactions
 from tunelens.operators.splits import random_split
 from tunelens.operators.windows import flag_singletons, top_k_per_group
 from tunelens.plans.reports import REPORT_SONGS_SQL, clean_listens_frame
-from tunelens.session import materialize, new_work_path
+from tunelens.session import materialize, new_work_path, reuse
 from tunelens.sources.tables import read_table
 from tunelens.sources.text import read_with_header, write_delimited
 
@@ -107,10 +107,15 @@ def pruned_listens_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return pruned
 
 
+LISTENS_INPUTS = ("listens", "mismatch_lines", "accepted_lines")
+
+
 def prune_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listens of users above the first quartile of distinct songs and songs
-    above the first quartile of total plays; written as a table."""
-    return materialize(pruned_listens_frame(spark, data_dir), new_work_path(spark, "pruned_listens"))
+    above the first quartile of total plays; written as a table (once per
+    application and input state)."""
+    return reuse(spark, "pruned_listens", data_dir, LISTENS_INPUTS,
+                 lambda: materialize(pruned_listens_frame(spark, data_dir), new_work_path(spark, "pruned_listens")))
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,11 +217,17 @@ def weighted_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build the recommender inputs and write them as tables.
+    """Build the recommender inputs and write them as tables (once per
+    application and input state).
 
     Returns ``index`` (the user/song dictionary), ``split`` (every pruned row with
     encoded ids, bucketed rating and side) and ``train`` / ``test`` (the two sides).
     """
+    return reuse(spark, "interaction_tables", data_dir, LISTENS_INPUTS,
+                 lambda: _build_interaction_tables(spark, data_dir))
+
+
+def _build_interaction_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     pruned = prune_inactive(spark, data_dir)
     index = materialize(user_song_index_frame(pruned), new_work_path(spark, "user_song_index"))
     flagged = singleton_flags_frame(pruned)

@@ -17,7 +17,7 @@ from tunelens.operators.joins import attach_labels
 from tunelens.operators.splits import stratified_split
 from tunelens.plans.labels import POSITIVE_GENRE
 from tunelens.plans.reports import REPORT_SONGS_SQL, clean_labels_frame
-from tunelens.session import materialize, new_work_path
+from tunelens.session import materialize, new_work_path, reuse
 from tunelens.sources.sidecar import parse_delimited_lines, schema_from_sidecar, sidecar_schema_table
 from tunelens.sources.tables import read_table
 
@@ -28,6 +28,8 @@ HIGH_CORRELATION = 0.7
 # Principal components reported and kept for projection.
 ALL_COMPONENTS = 60
 KEPT_COMPONENTS = 30
+# Tables the labelled feature table is built from.
+LABELLED_INPUTS = ("feature_lines", "feature_attributes", "track_genres", "mismatch_lines")
 # Seed and training share of the per-class split of labelled rows.
 LABEL_SPLIT_SEED = 1
 LABEL_TRAIN_FRACTION = 0.7
@@ -61,7 +63,8 @@ def audio_table(spark: SparkSession, data_dir: str) -> DataFrame:
     below the parse and re-run it per field; the typed table also lets every
     later scan read only the columns it needs.
     """
-    return materialize(load_audio_features(spark, data_dir), new_work_path(spark, "audio_features"))
+    return reuse(spark, "audio_features", data_dir, ("feature_lines", "feature_attributes"),
+                 lambda: materialize(load_audio_features(spark, data_dir), new_work_path(spark, "audio_features")))
 
 
 def quarantine_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +174,9 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standardized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
-    std = materialize(standardized_features(spark, data_dir), new_work_path(spark, "standardized_features"))
+    std = reuse(spark, "standardized_features", data_dir, LABELLED_INPUTS,
+                lambda: materialize(standardized_features(spark, data_dir),
+                                    new_work_path(spark, "standardized_features")))
     return std.withColumn("_v", array_to_vector("features"))
 
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_REUSED: dict[tuple, object] = {}
 
 
 def build_session(app_name: str = "tunelens", master: str | None = None,
@@ -89,3 +90,21 @@ def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def reuse(spark: SparkSession, name: str, data_dir: str, tables: tuple[str, ...], build):
+    """Build a written intermediate (a table read back, a saved model) once per
+    application and input state, and hand the same object to later jobs.
+
+    The key is the application, ``name``, the data folder and the exact list of
+    input files of ``tables`` (a listing, no data is read), so new or replaced
+    files lead to a fresh build.
+    """
+    from tunelens.sources.tables import SCHEMAS
+
+    files = tuple(sorted(f for t in tables
+                         for f in spark.read.schema(SCHEMAS[t]).parquet(table_path(data_dir, t)).inputFiles()))
+    key = (spark.sparkContext.applicationId, name, os.path.abspath(data_dir), files)
+    if key not in _REUSED:
+        _REUSED[key] = build()
+    return _REUSED[key]
