@@ -230,17 +230,20 @@ def interaction_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 def _build_interaction_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     pruned = prune_inactive(spark, data_dir)
     index = materialize(user_song_index_frame(pruned), new_work_path(spark, "user_song_index"))
-    flagged = singleton_flags_frame(pruned)
+    # The dictionary already counts each id's pruned rows, so one join per key
+    # gives both the encoded id and the singleton flag.
+    users = index.where(F.col("kind") == "user").select(
+        F.col("id").alias("user_id"), F.col("idx").alias("user_idx"),
+        (F.col("rows") == 1).cast("int").alias("user_once"))
+    songs = index.where(F.col("kind") == "song").select(
+        F.col("id").alias("song_id"), F.col("idx").alias("song_idx"),
+        (F.col("rows") == 1).cast("int").alias("song_once"))
+    flagged = pruned.join(users, "user_id").join(songs, "song_id")
     cuts = bucket_cuts(pruned.where(F.col("play_count").isNotNull()), "play_count", RATING_BUCKETS)
     rated = apply_buckets(flagged, "play_count", cuts, out="rating")
     sided = split_interactions(rated, (F.col("user_once") == 1) | (F.col("song_once") == 1),
                                TEST_FRACTION, SPLIT_SEED, key_cols=LISTEN_COLUMNS)
-    users = index.where(F.col("kind") == "user").select(F.col("id").alias("user_id"),
-                                                        F.col("idx").alias("user_idx"))
-    songs = index.where(F.col("kind") == "song").select(F.col("id").alias("song_id"),
-                                                        F.col("idx").alias("song_idx"))
-    encoded = (sided.join(users, "user_id").join(songs, "song_id")
-               .select("user_id", "song_id", "user_idx", "song_idx", "rating", "split"))
+    encoded = sided.select("user_id", "song_id", "user_idx", "song_idx", "rating", "split")
     # one write, partitioned by side: the training and test tables are its two folders
     path = new_work_path(spark, "interaction_split")
     encoded.write.partitionBy("split").parquet(path)
@@ -269,30 +272,32 @@ def delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listens_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts over the raw listens: nulls, malformed song ids, repeated
-    rows and (user, song) keys with conflicting play counts."""
+    rows and (user, song) keys with conflicting play counts.
+
+    One scan: rows are first reduced to (user, song, play count) triples with
+    their multiplicity (combined map-side), and every measure is read off that
+    table; the conflict count groups the triples once more by (user, song).
+    """
     listens = read_table(spark, data_dir, "listens")
-    basic = listens.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("song_id").isNull()).alias("null_song"),
-        F.count_if(F.col("play_count").isNull()).alias("null_play_count"),
-        F.count_if(F.col("song_id").isNotNull() & ~F.col("song_id").rlike("^SO[A-Z0-9]{16}$"))
-        .alias("bad_song_id"))
     triples = listens.groupBy("user_id", "song_id", "play_count").agg(F.count(F.lit(1)).alias("_n"))
-    repeated = triples.agg((F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"))
-    conflicts = (listens.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull()
+    bad_song = F.col("song_id").isNotNull() & ~F.col("song_id").rlike("^SO[A-Z0-9]{16}$")
+    basic = triples.agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("user_id").isNull(), F.col("_n")).otherwise(0)).alias("null_user"),
+        F.sum(F.when(F.col("song_id").isNull(), F.col("_n")).otherwise(0)).alias("null_song"),
+        F.sum(F.when(F.col("play_count").isNull(), F.col("_n")).otherwise(0)).alias("null_play_count"),
+        F.sum(F.when(bad_song, F.col("_n")).otherwise(0)).alias("bad_song_id"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"))
+    conflicts = (triples.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull()
                                & F.col("play_count").isNotNull())
-                 .groupBy("user_id", "song_id").agg(F.count_distinct("play_count").alias("_k"))
+                 .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("_k"))
                  .agg(F.count_if(F.col("_k") >= 2).alias("conflicting_keys")))
-    names = ["rows", "null_user", "null_song", "null_play_count", "bad_song_id"]
+    names = ["rows", "null_user", "null_song", "null_play_count", "bad_song_id", "repeated_rows"]
     stacked = basic.select(F.inline(F.array(*[F.struct(F.lit(n).alias("measure"),
-                                                       F.col(n).cast("long").alias("rows"))
+                                                       F.coalesce(F.col(n), F.lit(0)).cast("long").alias("rows"))
                                               for n in names])))
-    return (stacked
-            .unionByName(repeated.select(F.lit("repeated_rows").alias("measure"),
-                                         F.col("repeated_rows").cast("long").alias("rows")))
-            .unionByName(conflicts.select(F.lit("conflicting_keys").alias("measure"),
-                                          F.col("conflicting_keys").cast("long").alias("rows"))))
+    return stacked.unionByName(conflicts.select(F.lit("conflicting_keys").alias("measure"),
+                                                F.col("conflicting_keys").cast("long").alias("rows")))
 
 
 # Reference SQL (DuckDB dialect).

@@ -98,22 +98,44 @@ def unmatched_label_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts before and after each cleaning step."""
-    def measure(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("measure"), "rows")
-
-    parts = [
-        measure("listens_raw", read_table(spark, data_dir, "listens")),
-        measure("listens_clean", clean_listens_frame(spark, data_dir)),
-        measure("listens_clean_both_lists", clean_listens_frame(spark, data_dir, both_lists=True)),
-        measure("labels_raw", read_table(spark, data_dir, "track_genres")),
-        measure("labels_clean", clean_labels_frame(spark, data_dir)),
-        measure("label_tracks_unmatched", unmatched_label_tracks(spark, data_dir)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row counts before and after each cleaning step.
+
+    The listens are scanned once: each row is tagged, through a left join with a
+    per-song table of (reported, accepted) flags, and the three listens counts
+    are conditional counts over that single pass.  The labels likewise.
+    """
+    mism, acc = mismatch_ids(spark, data_dir), accepted_ids(spark, data_dir)
+    song_flags = (mism.select("song_id", F.lit(1).alias("_rep"), F.lit(0).alias("_acc"))
+                  .unionByName(acc.select("song_id", F.lit(0).alias("_rep"), F.lit(1).alias("_acc")))
+                  .groupBy(F.col("song_id").alias("_song"))
+                  .agg(F.max("_rep").alias("_rep"), F.max("_acc").alias("_acc")))
+    listens = read_table(spark, data_dir, "listens").select("song_id")
+    tagged = listens.join(song_flags, listens["song_id"] == song_flags["_song"], "left")
+    reported = F.coalesce(F.col("_rep"), F.lit(0)) == 1
+    accepted = F.coalesce(F.col("_acc"), F.lit(0)) == 1
+    listen_counts = tagged.agg(
+        F.count(F.lit(1)).alias("listens_raw"),
+        F.count_if(~(reported & ~accepted)).alias("listens_clean"),
+        F.count_if(~(reported | accepted)).alias("listens_clean_both_lists"))
+
+    tracks = mism.select(F.col("track_id").alias("_track")).distinct()
+    labels = read_table(spark, data_dir, "track_genres").select("track_id")
+    tagged_labels = labels.join(tracks.withColumn("_hit", F.lit(True)),
+                                labels["track_id"] == tracks["_track"], "left")
+    kept = tagged_labels.where(F.col("_hit").isNull())
+    label_counts = tagged_labels.agg(F.count(F.lit(1)).alias("labels_raw"),
+                                     F.count_if(F.col("_hit").isNull()).alias("labels_clean"))
+    distinct_kept = kept.agg((F.count_distinct("track_id")
+                              + F.max(F.col("track_id").isNull().cast("int"))).alias("label_tracks_unmatched"))
+    names = ["listens_raw", "listens_clean", "listens_clean_both_lists"]
+    out = listen_counts.select(F.inline(F.array(*[F.struct(F.lit(n).alias("measure"),
+                                                           F.col(n).cast("long").alias("rows")) for n in names])))
+    out = out.unionByName(label_counts.select(F.inline(F.array(
+        F.struct(F.lit("labels_raw").alias("measure"), F.col("labels_raw").cast("long").alias("rows")),
+        F.struct(F.lit("labels_clean").alias("measure"), F.col("labels_clean").cast("long").alias("rows"))))))
+    return out.unionByName(distinct_kept.select(F.lit("label_tracks_unmatched").alias("measure"),
+                                                F.coalesce(F.col("label_tracks_unmatched"), F.lit(0))
+                                                .cast("long").alias("rows")))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names).
