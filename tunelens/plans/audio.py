@@ -69,15 +69,15 @@ def audio_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = feature_schema(spark, data_dir)
-    positions = [i for i, f in enumerate(schema.fields) if isinstance(f.dataType, DoubleType)]
+    positions = [i + 1 for i, f in enumerate(schema.fields) if isinstance(f.dataType, DoubleType)]
     lines = read_table(spark, data_dir, "feature_lines").where(F.trim(F.col("line")) != "")
-    fields = F.split(F.col("line"), ",", -1)
-    all_numbers = F.lit(True)
-    for i in positions:
-        all_numbers = all_numbers & is_decimal_text(fields[i])
-    reason = (F.when(F.size(fields) != len(schema.fields), F.lit("field_count"))
-              .when(~all_numbers, F.lit("bad_number")))
-    return lines.select("line", "source_file", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # split once per line; the checks below read the array column
+    fields = lines.select("line", "source_file", F.split(F.col("line"), ",", -1).alias("_f"))
+    numeric_ok = F.forall(F.array(*[F.lit(i) for i in positions]),
+                          lambda i: is_decimal_text(F.try_element_at(F.col("_f"), i)))
+    reason = (F.when(F.size("_f") != len(schema.fields), F.lit("field_count"))
+              .when(~numeric_ok, F.lit("bad_number")))
+    return fields.select("line", "source_file", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def feature_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
