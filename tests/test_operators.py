@@ -290,3 +290,16 @@ def test_dataset_sizes_skip_empty_files(spark):
     open(os.path.join(root, "b", "_SUCCESS"), "w").close()
     rows = dataset_sizes(spark, root).collect()
     assert [(os.path.basename(r["dataset"]), r["files"], r["total_bytes"]) for r in rows] == [("a", 1, 6)]
+
+
+def test_size_shuffles_scales_with_input(spark, sf001):
+    from tunelens.session import input_bytes, size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        total = input_bytes(spark, [sf001])
+        assert total > 0
+        assert size_shuffles(spark, [sf001], target_bytes=max(1, total // 50), min_partitions=1) in (50, 51)
+        assert size_shuffles(spark, [sf001]) >= 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -42,6 +42,37 @@ def build_session(app_name: str = "tunelens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total stored bytes under ``paths``, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return int(total)
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 128 * 1024 * 1024,
+                  min_partitions: int | None = None, max_partitions: int = 200_000) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so one partition of a full shuffle of the
+    input is about ``target_bytes``, and return it.
+
+    AQE starts from this number and coalesces small partitions, so it is an
+    upper bound that keeps partitions small enough to sort and aggregate
+    without heavy spilling at any scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    floor = min_partitions if min_partitions is not None else 2 * cores
+    wanted = -(-input_bytes(spark, paths) // target_bytes)
+    n = int(max(floor, min(max_partitions, wanted)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    return n
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, read from ``spark.checkpoint.dir``.
 
