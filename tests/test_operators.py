@@ -24,6 +24,7 @@ from tunelens.sources.text import count_records, list_files, read_delimited, wri
 
 
 def test_read_delimited_makes_malformed_fields_null(spark):
+    # deliberately malformed lines, made up for the test
     folder = tempfile.mkdtemp()
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write("x,1\ny,?\nz\n")
@@ -33,6 +34,7 @@ def test_read_delimited_makes_malformed_fields_null(spark):
 
 
 def test_parse_lines_like_the_csv_reader(spark):
+    # made-up feature lines for the test: well formed, blank, bad number, one extra field
     lines = spark.createDataFrame([("1.5,NaN,'a'",), ("",), ("?,2",), ("1,2,3,'x'",)], "line string")
     schema = StructType([StructField("a", DoubleType()), StructField("b", DoubleType()),
                          StructField("c", StringType())])

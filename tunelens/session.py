@@ -42,6 +42,13 @@ def build_session(app_name: str = "tunelens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total stored bytes under ``paths``, from file-system metadata only."""
     jvm = spark.sparkContext._jvm
@@ -77,7 +84,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, read from ``spark.checkpoint.dir``.
 
     Falls back to a fresh private folder (also registered as the checkpoint
-    directory) only when the session names none.
+    directory) only for a local-mode session that names none; a cluster
+    session without the setting is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -86,6 +94,9 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder: intermediate tables and "
+                           "checkpoints must survive the loss of any one machine")
     app = sc.applicationId
     if app not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="tunelens-")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.plans.reports import remove_reported_songs
+from tunelens.session import path_exists
 from tunelens.sources.tables import SCHEMAS
 
 # Keyed state of the running totals lives in RocksDB, off the JVM heap, so a
@@ -48,9 +49,9 @@ def start_running_totals(spark: SparkSession, cleaned_dir: str, key: str, sink_d
 
     The aggregation state (one running sum per key) is kept across batches.
     Each batch emits only the keys it changed ("update" mode) and writes them
-    to ``sink_dir/batch_id=<n>``, replacing that folder if the batch is re-run
-    after a failure, so the written history is exactly-once.  Read the current
-    totals with ``current_totals``.
+    to ``sink_dir/batch_id=<n>``; a batch re-run after a failure is skipped
+    when its first run committed, so the written history is exactly-once and
+    nothing is ever deleted.  Read the current totals with ``current_totals``.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -58,7 +59,12 @@ def start_running_totals(spark: SparkSession, cleaned_dir: str, key: str, sink_d
     totals = stream.groupBy(key).agg(F.sum(F.col("play_count").cast("long")).alias("total_plays"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        target = f"{sink_dir}/batch_id={batch_id}"
+        # A batch replayed after a restart carries the same rows as its first run;
+        # once that run committed (its _SUCCESS marker exists) there is nothing to do.
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("append").parquet(target)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
