@@ -75,3 +75,11 @@ def test_pca_shares_and_projection(spark, sf001):
     proj = np.array([r["components"] for r in audio.pca_projection(spark, sf001).collect()])
     assert proj.shape == (feats.shape[0], 30)
     assert np.allclose((proj ** 2).sum(axis=0), (feats.shape[0] - 1) * eig[:30], rtol=1e-6)
+
+
+def test_components_for_variance_reach_their_thresholds(spark, sf001):
+    shares = [r["share"] for r in audio.pca_explained_variance(spark, sf001).orderBy("component").collect()]
+    for r in audio.pca_components_for_variance(spark, sf001).collect():
+        k = r["components"]
+        assert sum(shares[:k]) >= r["threshold"] - 1e-9
+        assert k == 1 or sum(shares[:k - 1]) < r["threshold"]

@@ -33,6 +33,9 @@ CASES = [
     (activity.play_count_buckets, activity.PLAY_COUNT_BUCKETS_SQL, ["play_count", "bucket", "rows"]),
     (activity.delimited_round_trip, activity.DELIMITED_ROUND_TRIP_SQL, ["user_id", "total_plays"]),
     (activity.listens_quality_report, activity.LISTENS_QUALITY_REPORT_SQL, ["measure", "rows"]),
+    (activity.activity_histograms, activity.ACTIVITY_HISTOGRAMS_SQL, ["kind", "low", "high", "entities"]),
+    (reports.mismatch_report_summary, reports.MISMATCH_REPORT_SUMMARY_SQL,
+     ["list", "lines", "songs", "tracks", "songs_in_listens", "listens_rows"]),
     (inventory.dataset_inventory, inventory.DATASET_INVENTORY_SQL,
      ["dataset", "files", "total_bytes", "last_modified"]),
     (inventory.line_counts_per_file, inventory.LINE_COUNTS_PER_FILE_SQL, ["source_file", "lines"]),

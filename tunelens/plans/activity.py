@@ -144,6 +144,33 @@ def most_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("rank", "song_id", "total_plays", "listeners")
 
 
+def _power_of_two_floor(col: str) -> F.Column:
+    """Largest power of two <= a positive integer, exactly (from its binary digits); 0 otherwise."""
+    return F.expr(f"CASE WHEN `{col}` >= 1 THEN shiftleft(1L, length(bin(`{col}`)) - 1) ELSE 0L END")
+
+
+def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How total plays spread over users and over songs of the clean listens:
+    the number of users (kind 'user') and songs (kind 'song') whose total plays
+    fall in each power-of-two band [low, 2 * low - 1] (band 0 holds totals of 0).
+
+    Heavy tails show as long runs of thinly populated high bands; both
+    histograms come from the per-key totals, so only one row per band is
+    gathered.
+    """
+    clean = _clean(spark, data_dir)
+    parts = []
+    for kind, key in (("user", "user_id"), ("song", "song_id")):
+        totals = (agg.user_activity(clean.where(F.col(key).isNotNull()), key, "play_count", "_t")
+                  .where(F.col("_t").isNotNull()))
+        banded = totals.select(_power_of_two_floor("_t").alias("low"))
+        parts.append(banded.groupBy("low").agg(F.count(F.lit(1)).alias("entities"))
+                     .select(F.lit(kind).alias("kind"), "low",
+                             F.when(F.col("low") == 0, F.lit(0).cast("long"))
+                             .otherwise(F.col("low") * 2 - 1).alias("high"), "entities"))
+    return parts[0].unionByName(parts[1])
+
+
 def singleton_flags_frame(pruned: DataFrame) -> DataFrame:
     return flag_singletons(pruned, {"user_once": "user_id", "song_once": "song_id"})
 
@@ -409,3 +436,13 @@ UNION ALL SELECT 'conflicting_keys', count(*) FROM (
     WHERE user_id IS NOT NULL AND song_id IS NOT NULL AND play_count IS NOT NULL
     GROUP BY 1, 2 HAVING count(DISTINCT play_count) >= 2)
 """
+
+ACTIVITY_HISTOGRAMS_SQL = _CLEAN + """,
+totals AS (SELECT 'user' AS kind, sum(play_count) AS t FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
+           UNION ALL
+           SELECT 'song', sum(play_count) FROM clean WHERE song_id IS NOT NULL GROUP BY song_id),
+banded AS (SELECT kind, CASE WHEN t >= 1 THEN (1::BIGINT << (length(bin(t::BIGINT)) - 1)) ELSE 0 END AS low
+           FROM totals WHERE t IS NOT NULL)
+SELECT kind, low, CASE WHEN low = 0 THEN 0 ELSE low * 2 - 1 END::BIGINT AS high, count(*)::BIGINT AS entities
+FROM banded GROUP BY kind, low
+"""

@@ -189,6 +189,24 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, max(0.0, float(s))) for i, s in enumerate(shares)], schema)
 
 
+def pca_components_for_variance(spark: SparkSession, data_dir: str,
+                                thresholds: tuple[float, ...] = (0.8, 0.9, 0.95, 0.99)) -> DataFrame:
+    """The fewest leading principal components whose shares add up to each
+    threshold: the usual way to choose how many components to keep."""
+    shares = [r["share"] for r in pca_explained_variance(spark, data_dir).orderBy("component").collect()]
+    rows, running, k = [], 0.0, 0
+    cumulative = []
+    for s_ in shares:
+        running += s_
+        cumulative.append(running)
+    for t in thresholds:
+        k = next((i + 1 for i, c in enumerate(cumulative) if c >= t - 1e-12), len(shares))
+        rows.append((float(t), int(k), float(cumulative[k - 1]) if shares else None))
+    schema = StructType([StructField("threshold", DoubleType()), StructField("components", IntegerType()),
+                         StructField("share", DoubleType())])
+    return spark.createDataFrame(rows, schema)
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every standardized labelled row projected onto the top 30 components."""
     vectors = _standardized_vectors(spark, data_dir)

@@ -138,6 +138,31 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 .cast("long").alias("rows")))
 
 
+def mismatch_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report list: lines, distinct songs and tracks named, how many of those
+    songs occur in the listens, and how many listens rows they cover.
+
+    Shows how much each list can remove before any cleaning is applied.  The
+    listens are reduced to per-song row counts (combined map-side) before they
+    meet the lists.
+    """
+    listens = read_table(spark, data_dir, "listens").where(F.col("song_id").isNotNull())
+    per_song = listens.groupBy("song_id").agg(F.count(F.lit(1)).alias("_rows"))
+    out = None
+    for name, ids in (("mismatch", mismatch_ids(spark, data_dir)), ("accepted", accepted_ids(spark, data_dir))):
+        named = ids.select("song_id").distinct()
+        hits = named.join(per_song, "song_id")
+        part = (ids.agg(F.count(F.lit(1)).alias("lines"),
+                        F.count_distinct("song_id").alias("songs"),
+                        F.count_distinct("track_id").alias("tracks"))
+                .select(F.lit(name).alias("list"), F.col("lines").cast("long"), F.col("songs").cast("long"),
+                        F.col("tracks").cast("long"),
+                        hits.agg(F.count(F.lit(1))).scalar().cast("long").alias("songs_in_listens"),
+                        F.coalesce(hits.agg(F.sum("_rows")).scalar(), F.lit(0)).cast("long").alias("listens_rows")))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names).
 REPORT_SONGS_SQL = """
 report AS (SELECT DISTINCT substring(line, 9, 18) AS song_id, substring(line, 28, 18) AS track_id
@@ -181,3 +206,19 @@ UNION ALL SELECT 'labels_raw', count(*) FROM track_genres
 UNION ALL SELECT 'labels_clean', count(*) FROM clean_labels
 UNION ALL SELECT 'label_tracks_unmatched', count(*) FROM (SELECT DISTINCT track_id FROM clean_labels)
 """
+
+MISMATCH_REPORT_SUMMARY_SQL = """
+WITH ids AS (SELECT 'mismatch' AS list, substring(line, 9, 18) AS song_id, substring(line, 28, 18) AS track_id
+             FROM mismatch_lines
+             UNION ALL
+             SELECT 'accepted', substring(line, 11, 18), substring(line, 30, 18) FROM accepted_lines),
+per_song AS (SELECT song_id, count(*) AS n FROM listens WHERE song_id IS NOT NULL GROUP BY 1),
+named AS (SELECT DISTINCT list, song_id FROM ids)
+SELECT i.list, count(*)::BIGINT AS lines, count(DISTINCT i.song_id)::BIGINT AS songs,
+       count(DISTINCT i.track_id)::BIGINT AS tracks,
+       (SELECT count(*) FROM named n JOIN per_song p USING (song_id) WHERE n.list = i.list)::BIGINT
+         AS songs_in_listens,
+       (SELECT coalesce(sum(p.n), 0) FROM named n JOIN per_song p USING (song_id) WHERE n.list = i.list)::BIGINT
+         AS listens_rows
+FROM ids i GROUP BY i.list
+"""
