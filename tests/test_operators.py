@@ -305,3 +305,12 @@ def test_size_shuffles_scales_with_input(spark, sf001):
         assert size_shuffles(spark, [sf001]) >= 2 * spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_collect_ordered_keeps_keys_with_nothing_kept(spark):
+    df = spark.createDataFrame([("u1", "b", 2), ("u1", "a", 2), ("u1", "c", 5), ("u1", None, 9), ("u2", None, 1)],
+                               "u string, s string, p int")
+    order = [F.col("p").isNull(), -F.col("p"), F.col("s")]
+    got = {r["u"]: (r["songs"], r["plays"]) for r in
+           agg.collect_ordered(df, ["u"], {"songs": "s", "plays": "p"}, order, keep=F.col("s").isNotNull()).collect()}
+    assert got == {"u1": (["c", "a", "b"], [5, 2, 2]), "u2": ([], [])}

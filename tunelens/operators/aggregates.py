@@ -201,17 +201,21 @@ def correlated_pairs(corr: DataFrame, threshold: float = 0.7, absolute: bool = F
 
 
 def collect_ordered(df: DataFrame, keys: Sequence[str], values: dict[str, str],
-                    order_by: Sequence[Column]) -> DataFrame:
+                    order_by: Sequence[Column], keep: Column | None = None) -> DataFrame:
     """Gather values into arrays ordered by ``order_by``, one row per key.
 
     The order is part of the collected structs and the array is sorted after
     collection, so it does not depend on row order within partitions.
     ``order_by`` entries are ascending sort keys (negate or flag nulls to
-    change direction).
+    change direction).  Rows failing ``keep`` add nothing to the arrays but
+    still give their key a row (with empty arrays if nothing else is kept).
     """
     sort_fields = [c.alias(f"_k{i}") for i, c in enumerate(order_by)]
     payload = [F.col(src).alias(f"_p_{out}") for out, src in values.items()]
-    gathered = df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*sort_fields, *payload))).alias("_items"))
+    item = F.struct(*sort_fields, *payload)
+    if keep is not None:
+        item = F.when(F.coalesce(keep, F.lit(False)), item)
+    gathered = df.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("_items"))
     return gathered.select(*keys, *[F.col("_items")[f"_p_{out}"].alias(out) for out in values])
 
 

@@ -197,9 +197,11 @@ def top_songs_per_user_no_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_history_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's songs (and play counts) in one array, most played first."""
-    clean = _clean(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+    clean = _clean(spark, data_dir).where(F.col("user_id").isNotNull())
     order = [F.col("play_count").isNull(), -F.col("play_count").cast("long"), F.col("song_id")]
-    return agg.collect_ordered(clean, ["user_id"], {"songs": "song_id", "plays": "play_count"}, order)
+    # a user whose songs are all null keeps a row, with empty arrays
+    return agg.collect_ordered(clean, ["user_id"], {"songs": "song_id", "plays": "play_count"}, order,
+                               keep=F.col("song_id").isNotNull())
 
 
 def user_song_index_frame(pruned: DataFrame) -> DataFrame:
@@ -397,9 +399,11 @@ SELECT user_id, song_id, play_count, rnk::INTEGER AS rank FROM (
 
 LISTENING_HISTORY_ARRAYS_SQL = _CLEAN + """
 SELECT user_id,
-       list(song_id ORDER BY play_count DESC NULLS LAST, song_id) AS songs,
-       list(play_count ORDER BY play_count DESC NULLS LAST, song_id) AS plays
-FROM clean WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY user_id
+       coalesce(list(song_id ORDER BY play_count DESC NULLS LAST, song_id) FILTER (WHERE song_id IS NOT NULL),
+                []::VARCHAR[]) AS songs,
+       coalesce(list(play_count ORDER BY play_count DESC NULLS LAST, song_id) FILTER (WHERE song_id IS NOT NULL),
+                []::INTEGER[]) AS plays
+FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 USER_SONG_INDEX_SQL = "WITH" + _QUARTILE_CTE + """
