@@ -142,8 +142,10 @@ def reuse(spark: SparkSession, name: str, data_dir: str, tables: tuple[str, ...]
     input files of ``tables`` (a listing, no data is read), so new or replaced
     files lead to a fresh build.
     """
+    # imported here: the table schemas module itself builds on this one
     from tunelens.sources.tables import SCHEMAS
 
+    # listing with the declared schema reads no file footers
     files = tuple(sorted(f for t in tables
                          for f in spark.read.schema(SCHEMAS[t]).parquet(table_path(data_dir, t)).inputFiles()))
     key = (spark.sparkContext.applicationId, name, os.path.abspath(data_dir), files)
