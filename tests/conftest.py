@@ -85,11 +85,21 @@ def rows_of_duck(con, sql):
     return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, con, sql, columns=None):
+    """Same rows in any order; doubles are compared to about six decimals, with
+    a tolerance so a value on a rounding boundary does not fail."""
     if columns is not None:
         assert df.columns == columns
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"

@@ -19,6 +19,7 @@ CASES = [
     (audio.highly_correlated_features, audio.HIGHLY_CORRELATED_FEATURES_SQL, ["attr_a", "attr_b", "corr"]),
     (audio.electronic_class_balance, audio.ELECTRONIC_CLASS_BALANCE_SQL, ["is_electronic", "rows"]),
     (audio.genre_index, audio.GENRE_INDEX_SQL, ["genre", "rows", "label_index"]),
+    (audio.genre_feature_profile, audio.GENRE_FEATURE_PROFILE_SQL, ["genre", "attribute", "rows", "mean", "stddev"]),
     (audio.standardized_features, audio.STANDARDIZED_FEATURES_SQL, ["track_id", "genre", "features"]),
 ]
 

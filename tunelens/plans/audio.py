@@ -143,6 +143,25 @@ def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return idx.select("genre", "rows", "label_index")
 
 
+def genre_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and numeric attribute of the labelled feature rows: rows with a
+    value (neither null nor NaN), mean and sample deviation.
+
+    Shows which bands separate genres before any model is trained.  The bands
+    are turned into (genre, attribute, value) rows and aggregated once, so the
+    work is one pass whatever the number of bands.
+    """
+    schema = feature_schema(spark, data_dir)
+    bands = numeric_fields(schema)
+    rows = labelled_features(spark, data_dir)
+    long = rows.select("genre", F.inline(F.array(*[F.struct(F.lit(b).alias("attribute"),
+                                                              F.col(b).alias("value")) for b in bands])))
+    value = F.when(~F.isnan("value"), F.col("value"))
+    return (long.groupBy("genre", "attribute")
+            .agg(F.count(value).cast("long").alias("rows"), F.avg(value).alias("mean"),
+                 F.stddev_samp(value).alias("stddev")))
+
+
 def split_labelled(df: DataFrame, label: str) -> DataFrame:
     """About 70% of each class to 'train', decided per row by a seeded hash of
     (track_id, genre)."""
@@ -304,3 +323,12 @@ STANDARDIZED_FEATURES_SQL = _COMPLETE_LABELLED + "SELECT track_id, genre, [" + "
     f"CASE WHEN stddev_samp({b}) OVER () = 0 THEN 0.0 "
     f"ELSE ({b} - avg({b}) OVER ()) / stddev_samp({b}) OVER () END" for b in _BAND_NAMES
 ) + "] AS features FROM complete_labelled"
+
+_LONG_BANDS = " UNION ALL ".join(f"SELECT genre, '{b}' AS attribute, {b} AS value FROM labelled" for b in _BAND_NAMES)
+
+GENRE_FEATURE_PROFILE_SQL = "WITH" + LABELLED_FEATURES_CTE + f""",
+long AS ({_LONG_BANDS})
+SELECT genre, attribute, count(v)::BIGINT AS rows, avg(v) AS mean, stddev_samp(v) AS stddev
+FROM (SELECT genre, attribute, CASE WHEN NOT isnan(value) THEN value END AS v FROM long)
+GROUP BY genre, attribute
+"""
