@@ -152,3 +152,8 @@ def reuse(spark: SparkSession, name: str, data_dir: str, tables: tuple[str, ...]
     if key not in _REUSED:
         _REUSED[key] = build()
     return _REUSED[key]
+
+
+def forget_reused() -> None:
+    """Drop every intermediate remembered by ``reuse`` (the written tables stay)."""
+    _REUSED.clear()
