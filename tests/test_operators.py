@@ -314,3 +314,17 @@ def test_collect_ordered_keeps_keys_with_nothing_kept(spark):
     got = {r["u"]: (r["songs"], r["plays"]) for r in
            agg.collect_ordered(df, ["u"], {"songs": "s", "plays": "p"}, order, keep=F.col("s").isNotNull()).collect()}
     assert got == {"u1": (["c", "a", "b"], [5, 2, 2]), "u2": ([], [])}
+
+
+def test_dense_index_numbers_each_group_from_zero(spark):
+    import collections
+
+    rows = [("a" if i % 3 else "b", str(i % 977)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, k string").repartition(11)
+    got = dense_index(df, "k", group="g").collect()
+    for g in ("a", "b"):
+        counts = collections.Counter(k for gg, k in rows if gg == g)
+        want = [k for _, k in sorted((-c, k) for k, c in counts.items())]
+        mine = [r["k"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["idx"])]
+        assert mine == want
+        assert sorted(r["idx"] for r in got if r["g"] == g) == list(range(len(want)))

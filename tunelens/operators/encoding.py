@@ -9,42 +9,48 @@ from tunelens.operators.aggregates import approx_quantiles, exact_quantiles
 from tunelens.session import freeze
 
 
-def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str = "idx") -> DataFrame:
+def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str = "idx",
+                group: str | None = None) -> DataFrame:
     """Dictionary of ``key``: (key, rows, idx) with idx 0-based, most frequent first,
-    ties by key ascending.  Null keys are left out.
-
-    Built without one global window: the (key, rows) table is range-partitioned
-    in index order and sorted within partitions, each row takes its position
-    inside its partition, and partition sizes -- one number per partition --
-    give the offsets.  The tagged table is checkpointed so both uses see the
-    same rows.
+    ties by key ascending.  Null keys are left out.  With ``group``, each group
+    value gets its own 0-based numbering (and the group column is kept).
+
+    Built without one global window: the (group, key, rows) table is
+    range-partitioned in index order and sorted within partitions, each row
+    takes its position from a monotonically increasing id, and one small table
+    of (partition, group) sizes gives the offsets.  The tagged table is written
+    once so every use sees the same rows.
     """
+    groups = [group] if group else []
     counts = (df.where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias(count_name)))
-    order = [F.col(count_name).desc(), F.col(key).asc()]
+              .groupBy(*groups, key).agg(F.count(F.lit(1)).alias(count_name)))
+    order = [*[F.col(g).asc() for g in groups], F.col(count_name).desc(), F.col(key).asc()]
     tagged = (counts.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
-    tagged = freeze(tagged)
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-    # one row per partition: bounded by the partition count, safe to broadcast
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .select(key, F.col(count_name).cast("long").alias(count_name),
-                    (F.col("_off") + F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33))
-                    .cast("int").alias(idx_name)))
+    tagged = freeze(tagged, "dictionary_tagged")
+    # per (partition, group): how many rows, and the id of the first one
+    sizes = tagged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_size"),
+                                                F.min("_mono").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *groups, "_first",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
+    # one row per partition and group: bounded by the partition count, safe to broadcast
+    return (tagged.join(F.broadcast(offsets), ["_pid", *groups])
+            .select(*groups, key, F.col(count_name).cast("long").alias(count_name),
+                    (F.col("_off") + F.col("_mono") - F.col("_first")).cast("int").alias(idx_name)))
 
 
 def index_ids(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """One dictionary for several id columns: rows (kind, id, rows, idx), where
-    ``cols`` maps a kind name to its column; indexes are per kind."""
-    out = None
+    ``cols`` maps a kind name to its column; indexes are per kind.  All kinds
+    are numbered in a single pass."""
+    long = None
     for kind, col in cols.items():
-        part = dense_index(df, col).select(F.lit(kind).alias("kind"), F.col(col).alias("id"), "rows", "idx")
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = df.select(F.lit(kind).alias("kind"), F.col(col).cast("string").alias("id"))
+        long = part if long is None else long.unionByName(part)
+    return dense_index(long, "id", group="kind").select("kind", "id", "rows", "idx")
 
 
 def index_labels(df: DataFrame, col: str, out: str = "label_index", count_name: str = "rows") -> DataFrame:

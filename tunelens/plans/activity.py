@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tunelens.operators import aggregates as agg
-from tunelens.operators.encoding import apply_buckets, bucket_cuts, dense_index
+from tunelens.operators.encoding import apply_buckets, bucket_cuts, index_ids
 from tunelens.operators.ordering import top_n
 from tunelens.operators.splits import interaction_split as split_interactions
 from tunelens.operators.splits import random_split
@@ -205,11 +205,7 @@ def listening_history_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_song_index_frame(pruned: DataFrame) -> DataFrame:
-    users = dense_index(pruned, "user_id").select(F.lit("user").alias("kind"),
-                                                  F.col("user_id").alias("id"), "rows", "idx")
-    songs = dense_index(pruned, "song_id").select(F.lit("song").alias("kind"),
-                                                  F.col("song_id").alias("id"), "rows", "idx")
-    return users.unionByName(songs)
+    return index_ids(pruned, {"user": "user_id", "song": "song_id"})
 
 
 def user_song_index(spark: SparkSession, data_dir: str) -> DataFrame:
