@@ -19,6 +19,8 @@ from tunelens.sources.tables import read_table
 from tunelens.sources.text import read_with_header, write_delimited
 
 LISTEN_COLUMNS = ["user_id", "song_id", "play_count", "source_file"]
+# Tables the clean and pruned listens are derived from.
+LISTENS_INPUTS = ("listens", "mismatch_lines", "accepted_lines")
 
 # Recommender defaults: held-out share and its seed, pruning quantile, rating buckets.
 TEST_FRACTION = 0.2
@@ -107,9 +109,6 @@ def pruned_listens_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return pruned
 
 
-LISTENS_INPUTS = ("listens", "mismatch_lines", "accepted_lines")
-
-
 def prune_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listens of users above the first quartile of distinct songs and songs
     above the first quartile of total plays; written as a table (once per
