@@ -18,6 +18,32 @@ from tunelens.session import materialize, new_work_path, reuse
 from tunelens.sources.tables import read_table
 from tunelens.sources.text import read_with_header, write_delimited
 
+# Jobs of this module, by name.
+JOBS = (
+    "listening_cardinalities",
+    "approx_listening_cardinalities",
+    "user_play_totals",
+    "user_song_counts",
+    "song_play_totals",
+    "activity_quartiles",
+    "approx_activity_quartiles",
+    "prune_inactive",
+    "most_active_users",
+    "most_played_songs",
+    "activity_histograms",
+    "singleton_flags",
+    "top_songs_per_user",
+    "top_songs_per_user_no_ties",
+    "listening_history_arrays",
+    "user_song_index",
+    "play_count_buckets",
+    "approx_play_count_buckets",
+    "weighted_random_split",
+    "interaction_split",
+    "delimited_round_trip",
+    "listens_quality_report",
+)
+
 LISTEN_COLUMNS = ["user_id", "song_id", "play_count", "source_file"]
 # Tables the clean and pruned listens are derived from.
 LISTENS_INPUTS = ("listens", "mismatch_lines", "accepted_lines")

@@ -21,6 +21,25 @@ from tunelens.session import materialize, new_work_path, reuse
 from tunelens.sources.sidecar import parse_delimited_lines, schema_from_sidecar, sidecar_schema_table
 from tunelens.sources.tables import read_table
 
+# Jobs of this module, by name.
+JOBS = (
+    "sidecar_schema",
+    "feature_parse_quarantine",
+    "feature_rows_per_track",
+    "numeric_feature_summary",
+    "feature_correlations",
+    "highly_correlated_features",
+    "feature_rank_correlations",
+    "electronic_class_balance",
+    "genre_index",
+    "genre_feature_profile",
+    "stratified_label_split",
+    "standardized_features",
+    "pca_explained_variance",
+    "pca_components_for_variance",
+    "pca_projection",
+)
+
 # The field of a feature line holding the quoted track id, and the pairwise
 # correlation band reported as "highly correlated".
 ID_FIELD = "instance_name"

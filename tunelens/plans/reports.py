@@ -11,6 +11,17 @@ from tunelens.operators.joins import exclude_keys
 from tunelens.session import materialize, new_work_path
 from tunelens.sources.tables import read_table
 
+# Jobs of this module, by name.
+JOBS = (
+    "parse_mismatch_reports",
+    "clean_listens",
+    "clean_listens_both_lists",
+    "clean_genre_labels",
+    "unmatched_label_tracks",
+    "cleaning_audit",
+    "mismatch_report_summary",
+)
+
 # 1-based (start, length) of the song id and track id in each report's lines.
 MISMATCH_SONG = (9, 18)
 MISMATCH_TRACK = (28, 18)
