@@ -76,6 +76,11 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
     n = len(users)
     target = -(-n // 4)
     assert any(abs(p - target) <= 0.01 * n for p in _positions(users, approx["user_songs_q1"]))
+    songs = [r[0] for r in con.sql(activity._CLEAN + "SELECT sum(play_count) FROM clean WHERE song_id IS NOT NULL "
+                                   "GROUP BY song_id HAVING sum(play_count) IS NOT NULL").fetchall()]
+    n = len(songs)
+    target = -(-n // 4)
+    assert any(abs(p - target) <= 0.01 * n for p in _positions(songs, approx["song_plays_q1"]))
 
 
 def test_approx_buckets_never_decrease(spark, sf001):
