@@ -37,3 +37,29 @@ def test_ties_kept_top_k_joins_a_histogram_not_a_row_window(spark, sf001):
     # the only window runs over the (user, play count) histogram
     assert text.count("Window ") <= 1
     assert "partial_count" in text
+
+
+def executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ties_broken_top_k_limits_rows_before_the_shuffle(spark, sf001):
+    text = executed(activity.top_songs_per_user_no_ties(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_cleaning_broadcasts_the_short_report_lists(spark, sf001):
+    text = executed(reports.clean_listens_frame(spark, sf001))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
+    assert "SortMergeJoin" not in text
+
+
+def _listens_scans(text: str) -> int:
+    return sum(1 for line in text.split("\n") if "Scan parquet" in line and "listens.parquet" in line
+               or ("FileScan parquet" in line and "listens.parquet" in line))
+
+
+def test_quality_report_and_audit_scan_listens_once(spark, sf001):
+    assert _listens_scans(executed(activity.listens_quality_report(spark, sf001))) == 1
+    assert _listens_scans(executed(reports.cleaning_audit(spark, sf001))) == 1

@@ -324,30 +324,32 @@ def listens_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts over the raw listens: nulls, malformed song ids, repeated
     rows and (user, song) keys with conflicting play counts.
 
-    One scan: rows are first reduced to (user, song, play count) triples with
-    their multiplicity (combined map-side), and every measure is read off that
-    table; the conflict count groups the triples once more by (user, song).
+    One scan and one chain of aggregates: rows are reduced to (user, song, play
+    count) triples with their multiplicity (combined map-side), the triples to
+    (user, song) pairs, and every measure is a sum over the pairs.
     """
     listens = read_table(spark, data_dir, "listens")
     triples = listens.groupBy("user_id", "song_id", "play_count").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = triples.groupBy("user_id", "song_id").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(F.col("play_count").isNull(), F.col("_n")).otherwise(0)).alias("_null_play"),
+        F.count(F.lit(1)).alias("_triples"),
+        F.count("play_count").alias("_plays"))
     bad_song = F.col("song_id").isNotNull() & ~F.col("song_id").rlike("^SO[A-Z0-9]{16}$")
-    basic = triples.agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.when(F.col("user_id").isNull(), F.col("_n")).otherwise(0)).alias("null_user"),
-        F.sum(F.when(F.col("song_id").isNull(), F.col("_n")).otherwise(0)).alias("null_song"),
-        F.sum(F.when(F.col("play_count").isNull(), F.col("_n")).otherwise(0)).alias("null_play_count"),
-        F.sum(F.when(bad_song, F.col("_n")).otherwise(0)).alias("bad_song_id"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"))
-    conflicts = (triples.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull()
-                               & F.col("play_count").isNotNull())
-                 .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("_k"))
-                 .agg(F.count_if(F.col("_k") >= 2).alias("conflicting_keys")))
-    names = ["rows", "null_user", "null_song", "null_play_count", "bad_song_id", "repeated_rows"]
-    stacked = basic.select(F.inline(F.array(*[F.struct(F.lit(n).alias("measure"),
+    measures = pairs.agg(
+        F.sum("_rows").alias("rows"),
+        F.sum(F.when(F.col("user_id").isNull(), F.col("_rows")).otherwise(0)).alias("null_user"),
+        F.sum(F.when(F.col("song_id").isNull(), F.col("_rows")).otherwise(0)).alias("null_song"),
+        F.sum("_null_play").alias("null_play_count"),
+        F.sum(F.when(bad_song, F.col("_rows")).otherwise(0)).alias("bad_song_id"),
+        (F.sum("_rows") - F.sum("_triples")).alias("repeated_rows"),
+        F.count_if(F.col("user_id").isNotNull() & F.col("song_id").isNotNull() & (F.col("_plays") >= 2))
+        .alias("conflicting_keys"))
+    names = ["rows", "null_user", "null_song", "null_play_count", "bad_song_id", "repeated_rows",
+             "conflicting_keys"]
+    return measures.select(F.inline(F.array(*[F.struct(F.lit(n).alias("measure"),
                                                        F.coalesce(F.col(n), F.lit(0)).cast("long").alias("rows"))
                                               for n in names])))
-    return stacked.unionByName(conflicts.select(F.lit("conflicting_keys").alias("measure"),
-                                                F.col("conflicting_keys").cast("long").alias("rows")))
 
 
 # Reference SQL (DuckDB dialect).
