@@ -328,3 +328,50 @@ def test_dense_index_numbers_each_group_from_zero(spark):
         mine = [r["k"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["idx"])]
         assert mine == want
         assert sorted(r["idx"] for r in got if r["g"] == g) == list(range(len(want)))
+
+
+def test_row_level_wrappers(spark):
+    from tunelens.operators import filters, joins, ordering, sets
+
+    df = spark.createDataFrame([("Electronic", 2.0, "x"), ("Rock", 1.0, "y"), (None, 3.0, "numeric")],
+                               "genre string, score double, t string")
+    assert filters.project(df, drop=["nope"], rename={"nope": "x", "t": "kind"}).columns == ["genre", "score", "kind"]
+    assert filters.select_by_type(df, "numeric").columns == ["score"]
+    assert filters.select_by_type(df, "string", first_n=1).columns == ["genre"]
+    replaced = [r["t"] for r in filters.replace_values(df, {"numeric": "double"}, ["t"]).collect()]
+    assert sorted(replaced) == ["double", "x", "y"]
+    flags = {r["genre"]: r["label"] for r in filters.binarize_label(df, "genre", "Electronic").collect()}
+    assert flags == {"Electronic": 1, "Rock": 0, None: 0}
+    marked = filters.threshold_flags(df, {"score": "hit"}, 1.5).orderBy("score").collect()
+    assert [r["hit"] for r in marked] == [0, 1, 1]
+    assert agg.row_count(df, F.col("score") > 1.5).head()["rows"] == 2
+    assert agg.row_count(df).head()["rows"] == 3
+    assert agg.distinct_values(df, "genre").count() == 3
+    assert {r["genre"]: r["rows"] for r in agg.class_counts(df, "genre").collect()} == {"Electronic": 1, "Rock": 1, None: 1}
+    assert [r["score"] for r in ordering.sort_rows(df, ["score"], ascending=False).collect()] == [3.0, 2.0, 1.0]
+    top = ordering.top_n(df, 2, [F.col("score").desc()]).collect()
+    assert [(r["rank"], r["score"]) for r in top] == [(1, 3.0), (2, 2.0)]
+    assert sets.union_all(df, df).count() == 6
+    keys = spark.createDataFrame([("Rock",), ("Rock",)], "genre string")
+    assert [r["genre"] for r in joins.keep_keys(df, keys, "genre").collect()] == ["Rock"]
+    truth = spark.createDataFrame([("Rock", 5.0)], "genre string, rating double")
+    got = {r["genre"]: r["rating"] for r in joins.attach_truth(df, truth, ["genre"]).collect()}
+    assert got == {"Electronic": None, "Rock": 5.0, None: None}
+
+
+def test_sidecar_read_of_delimited_files_and_dataset_counts(spark):
+    from tunelens.sources.sidecar import read_with_sidecar
+
+    root = tempfile.mkdtemp()
+    os.makedirs(os.path.join(root, "features"))
+    # made-up feature lines for the test: one good, one with a bad number, one short
+    with open(os.path.join(root, "features", "part-0.csv"), "w") as f:
+        f.write("0.5,1.25,'TR0000000000000003'\n?,2,'TR0000000000000004'\n3\n")
+    sidecar = spark.createDataFrame([(1, "b1", "NUMERIC"), (2, "b2", "numeric"), (3, "instance_name", "STRING")],
+                                    "position int, attribute_name string, attribute_type string")
+    rows = sorted((tuple(r) for r in read_with_sidecar(spark, os.path.join(root, "features"), sidecar).collect()),
+                  key=str)
+    assert rows == sorted([(0.5, 1.25, "'TR0000000000000003'"), (None, 2.0, "'TR0000000000000004'"),
+                           (3.0, None, None)], key=str)
+    per_dataset = count_records(spark, root, by="dataset").collect()
+    assert [(os.path.basename(r["dataset"]), r["files"], r["lines"]) for r in per_dataset] == [("features", 1, 3)]
