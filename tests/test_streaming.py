@@ -8,7 +8,6 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import functions as F
 
 from tunelens.streaming.listens import current_totals, start_clean_listens, start_running_totals
 
