@@ -36,6 +36,7 @@ CASES = [
     (activity.activity_histograms, activity.ACTIVITY_HISTOGRAMS_SQL, ["kind", "low", "high", "entities"]),
     (reports.mismatch_report_summary, reports.MISMATCH_REPORT_SUMMARY_SQL,
      ["list", "lines", "songs", "tracks", "songs_in_listens", "listens_rows"]),
+    (inventory.table_promise_checks, inventory.TABLE_PROMISE_CHECKS_SQL, ["table", "check", "violations"]),
     (inventory.dataset_inventory, inventory.DATASET_INVENTORY_SQL,
      ["dataset", "files", "total_bytes", "last_modified"]),
     (inventory.line_counts_per_file, inventory.LINE_COUNTS_PER_FILE_SQL, ["source_file", "lines"]),
