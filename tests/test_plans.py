@@ -63,3 +63,31 @@ def _listens_scans(text: str) -> int:
 def test_quality_report_and_audit_scan_listens_once(spark, sf001):
     assert _listens_scans(executed(activity.listens_quality_report(spark, sf001))) == 1
     assert _listens_scans(executed(reports.cleaning_audit(spark, sf001))) == 1
+
+
+def _single_partition_children(text: str) -> list[str]:
+    """The operator directly below each single-partition exchange."""
+    lines = text.split("\n")
+    out = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            depth = line.index("Exchange")
+            for below in lines[i + 1:]:
+                stripped = below.lstrip(" :+-")
+                if not stripped:
+                    continue
+                if len(below) - len(stripped) > depth:
+                    out.append(stripped)
+                    break
+    return out
+
+
+def test_no_job_gathers_row_level_data_into_one_partition(spark, sf001):
+    seen = 0
+    for job in (activity.activity_quartiles, activity.most_active_users, activity.listens_quality_report,
+                activity.play_count_buckets, activity.top_songs_per_user, reports.cleaning_audit):
+        children = _single_partition_children(executed(job(spark, sf001)))
+        seen += len(children)
+        for child in children:
+            assert child.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate")), (job.__name__, child)
+    assert seen > 0
