@@ -61,7 +61,9 @@ def sidecar_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_schema(spark: SparkSession, data_dir: str) -> StructType:
-    return schema_from_sidecar(read_table(spark, data_dir, "feature_attributes"))
+    """The feature lines' schema from the sidecar (read once per application and sidecar state)."""
+    return reuse(spark, "feature_schema", data_dir, ("feature_attributes",),
+                 lambda: schema_from_sidecar(read_table(spark, data_dir, "feature_attributes")))
 
 
 def numeric_fields(schema: StructType) -> list[str]:
