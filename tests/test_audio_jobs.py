@@ -9,7 +9,11 @@ import pytest
 from tests.conftest import assert_same, duck
 from tunelens.plans import audio
 
+BANDS = [f"band_{i:02d}" for i in range(1, 61)]
+
 CASES = [
+    (audio.load_audio_features, audio.LOAD_AUDIO_FEATURES_SQL, BANDS + ["instance_name"]),
+    (audio.labelled_features, audio.LABELLED_FEATURES_SQL, ["track_id", "genre"] + BANDS),
     (audio.sidecar_schema, audio.SIDECAR_SCHEMA_SQL, ["position", "field_name", "spark_type", "nullable"]),
     (audio.feature_parse_quarantine, audio.FEATURE_PARSE_QUARANTINE_SQL, ["line", "source_file", "reason"]),
     (audio.feature_rows_per_track, audio.FEATURE_ROWS_PER_TRACK_SQL, ["track_id", "rows"]),

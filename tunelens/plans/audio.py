@@ -24,6 +24,8 @@ from tunelens.sources.tables import read_table
 # Jobs of this module, by name.
 JOBS = (
     "sidecar_schema",
+    "load_audio_features",
+    "labelled_features",
     "feature_parse_quarantine",
     "feature_rows_per_track",
     "numeric_feature_summary",
@@ -353,3 +355,7 @@ SELECT genre, attribute, count(v)::BIGINT AS rows, avg(v) AS mean, stddev_samp(v
 FROM (SELECT genre, attribute, CASE WHEN NOT isnan(value) THEN value END AS v FROM long)
 GROUP BY genre, attribute
 """
+
+LOAD_AUDIO_FEATURES_SQL = "WITH" + AUDIO_FEATURES_SQL + "\nSELECT * FROM audio"
+
+LABELLED_FEATURES_SQL = "WITH" + LABELLED_FEATURES_CTE + "SELECT * FROM labelled"
