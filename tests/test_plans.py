@@ -91,3 +91,7 @@ def test_no_job_gathers_row_level_data_into_one_partition(spark, sf001):
         for child in children:
             assert child.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate")), (job.__name__, child)
     assert seen > 0
+
+
+def test_report_summary_scans_listens_once(spark, sf001):
+    assert _listens_scans(executed(reports.mismatch_report_summary(spark, sf001))) == 1

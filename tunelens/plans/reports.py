@@ -154,24 +154,21 @@ def mismatch_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     songs occur in the listens, and how many listens rows they cover.
 
     Shows how much each list can remove before any cleaning is applied.  The
-    listens are reduced to per-song row counts (combined map-side) before they
-    meet the lists.
+    listens are scanned once and reduced to per-song row counts (combined
+    map-side) before they meet the lists.
     """
-    listens = read_table(spark, data_dir, "listens").where(F.col("song_id").isNotNull())
-    per_song = listens.groupBy("song_id").agg(F.count(F.lit(1)).alias("_rows"))
-    out = None
-    for name, ids in (("mismatch", mismatch_ids(spark, data_dir)), ("accepted", accepted_ids(spark, data_dir))):
-        named = ids.select("song_id").distinct()
-        hits = named.join(per_song, "song_id")
-        part = (ids.agg(F.count(F.lit(1)).alias("lines"),
-                        F.count_distinct("song_id").alias("songs"),
-                        F.count_distinct("track_id").alias("tracks"))
-                .select(F.lit(name).alias("list"), F.col("lines").cast("long"), F.col("songs").cast("long"),
-                        F.col("tracks").cast("long"),
-                        hits.agg(F.count(F.lit(1))).scalar().cast("long").alias("songs_in_listens"),
-                        F.coalesce(hits.agg(F.sum("_rows")).scalar(), F.lit(0)).cast("long").alias("listens_rows")))
-        out = part if out is None else out.unionByName(part)
-    return out
+    ids = (mismatch_ids(spark, data_dir).select(F.lit("mismatch").alias("list"), "song_id", "track_id")
+           .unionByName(accepted_ids(spark, data_dir).select(F.lit("accepted").alias("list"), "song_id", "track_id")))
+    per_song = (read_table(spark, data_dir, "listens").where(F.col("song_id").isNotNull())
+                .groupBy("song_id").agg(F.count(F.lit(1)).alias("_rows")))
+    base = ids.groupBy("list").agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                                   F.count_distinct("song_id").cast("long").alias("songs"),
+                                   F.count_distinct("track_id").cast("long").alias("tracks"))
+    hits = (ids.select("list", "song_id").distinct().join(per_song, "song_id")
+            .groupBy("list").agg(F.count(F.lit(1)).cast("long").alias("songs_in_listens"),
+                                 F.sum("_rows").cast("long").alias("listens_rows")))
+    return (base.join(hits, "list", "left").fillna(0, ["songs_in_listens", "listens_rows"])
+            .select("list", "lines", "songs", "tracks", "songs_in_listens", "listens_rows"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names).
