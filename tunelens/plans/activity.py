@@ -235,9 +235,11 @@ def user_song_index_frame(pruned: DataFrame) -> DataFrame:
 
 def user_song_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary of users and songs of the pruned listens, 0-based, most frequent
-    first; kept as a table for mapping results back to ids."""
-    pruned = prune_inactive(spark, data_dir)
-    return materialize(user_song_index_frame(pruned), new_work_path(spark, "user_song_index"))
+    first; kept as a table for mapping results back to ids (written once per
+    application and input state, and shared with the recommender's tables)."""
+    return reuse(spark, "user_song_index", data_dir, LISTENS_INPUTS,
+                 lambda: materialize(user_song_index_frame(prune_inactive(spark, data_dir)),
+                                     new_work_path(spark, "user_song_index")))
 
 
 def _bucket_table(pruned: DataFrame, rel_error: float) -> DataFrame:
@@ -279,7 +281,7 @@ def interaction_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
 
 def _build_interaction_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     pruned = prune_inactive(spark, data_dir)
-    index = materialize(user_song_index_frame(pruned), new_work_path(spark, "user_song_index"))
+    index = user_song_index(spark, data_dir)
     # The dictionary already counts each id's pruned rows, so one join per key
     # gives both the encoded id and the singleton flag.
     users = index.where(F.col("kind") == "user").select(
