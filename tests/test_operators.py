@@ -375,3 +375,21 @@ def test_sidecar_read_of_delimited_files_and_dataset_counts(spark):
                            (3.0, None, None)], key=str)
     per_dataset = count_records(spark, root, by="dataset").collect()
     assert [(os.path.basename(r["dataset"]), r["files"], r["lines"]) for r in per_dataset] == [("features", 1, 3)]
+
+
+def test_random_method_splits_are_disjoint_covering_and_frozen(spark):
+    from tunelens.operators.splits import interaction_split
+
+    df = spark.range(20000).select(F.col("id"), (F.col("id") % 10 == 0).cast("int").alias("y"),
+                                   (F.col("id") % 997 == 0).alias("pinned"))
+    a = random_split(df, (0.8, 0.2), seed=6, method="random")
+    assert a.count() == 20000 and a.select("id").distinct().count() == 20000
+    n_test = a.where("split = 'test'").count()
+    assert abs(n_test - 4000) <= 4 * (0.16 * 20000) ** 0.5 + 1
+    assert sorted(map(str, a.collect())) == sorted(map(str, a.repartition(5).collect()))
+    s = stratified_split(df, "y", 0.7, seed=1, method="random")
+    for y, n in ((0, 18000), (1, 2000)):
+        n_train = s.where(f"y = {y} AND split = 'train'").count()
+        assert abs(n_train - 0.7 * n) <= 4 * (0.21 * n) ** 0.5 + 1
+    i = interaction_split(df, F.col("pinned"), 0.2, seed=6, method="random")
+    assert i.where("pinned AND split = 'test'").count() == 0
