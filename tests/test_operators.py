@@ -393,3 +393,13 @@ def test_random_method_splits_are_disjoint_covering_and_frozen(spark):
         assert abs(n_train - 0.7 * n) <= 4 * (0.21 * n) ** 0.5 + 1
     i = interaction_split(df, F.col("pinned"), 0.2, seed=6, method="random")
     assert i.where("pinned AND split = 'test'").count() == 0
+
+
+def test_dense_index_agrees_with_string_indexer(spark):
+    from pyspark.ml.feature import StringIndexer
+
+    rows = [(f"s{(i * 7919) % 301}",) for i in range(5000)] + [("tie_b",), ("tie_a",), ("tie_b",), ("tie_a",)]
+    df = spark.createDataFrame(rows, "k string")
+    labels = StringIndexer(inputCol="k", outputCol="i", stringOrderType="frequencyDesc").fit(df).labels
+    mine = [r["k"] for r in dense_index(df, "k").orderBy("idx").collect()]
+    assert mine == list(labels)
