@@ -95,3 +95,7 @@ def test_no_job_gathers_row_level_data_into_one_partition(spark, sf001):
 
 def test_report_summary_scans_listens_once(spark, sf001):
     assert _listens_scans(executed(reports.mismatch_report_summary(spark, sf001))) == 1
+
+
+def test_activity_histograms_scan_listens_once(spark, sf001):
+    assert _listens_scans(executed(activity.activity_histograms(spark, sf001))) == 1

@@ -179,21 +179,21 @@ def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     the number of users (kind 'user') and songs (kind 'song') whose total plays
     fall in each power-of-two band [low, 2 * low - 1] (band 0 holds totals of 0).
 
-    Heavy tails show as long runs of thinly populated high bands; both
-    histograms come from the per-key totals, so only one row per band is
-    gathered.
+    Heavy tails show as long runs of thinly populated high bands.  Both sets of
+    totals come from one scan (grouping sets over user and over song, combined
+    map-side), and only one row per band is gathered.
     """
     clean = _clean(spark, data_dir)
-    parts = []
-    for kind, key in (("user", "user_id"), ("song", "song_id")):
-        totals = (agg.user_activity(clean.where(F.col(key).isNotNull()), key, "play_count", "_t")
-                  .where(F.col("_t").isNotNull()))
-        banded = totals.select(_power_of_two_floor("_t").alias("low"))
-        parts.append(banded.groupBy("low").agg(F.count(F.lit(1)).alias("entities"))
-                     .select(F.lit(kind).alias("kind"), "low",
-                             F.when(F.col("low") == 0, F.lit(0).cast("long"))
-                             .otherwise(F.col("low") * 2 - 1).alias("high"), "entities"))
-    return parts[0].unionByName(parts[1])
+    totals = (clean.groupingSets([["user_id"], ["song_id"]], "user_id", "song_id")
+              .agg(F.sum(F.col("play_count").cast("long")).alias("_t"), F.grouping_id().alias("_gid")))
+    # grouping id 1: grouped by user (song rolled up); 2: grouped by song
+    kind = F.when(F.col("_gid") == 1, F.lit("user")).otherwise(F.lit("song"))
+    key_present = F.when(F.col("_gid") == 1, F.col("user_id").isNotNull()).otherwise(F.col("song_id").isNotNull())
+    banded = (totals.where(key_present & F.col("_t").isNotNull())
+              .select(kind.alias("kind"), _power_of_two_floor("_t").alias("low")))
+    return (banded.groupBy("kind", "low").agg(F.count(F.lit(1)).alias("entities"))
+            .select("kind", "low", F.when(F.col("low") == 0, F.lit(0).cast("long"))
+                    .otherwise(F.col("low") * 2 - 1).alias("high"), "entities"))
 
 
 def singleton_flags_frame(pruned: DataFrame) -> DataFrame:
