@@ -403,3 +403,25 @@ def test_dense_index_agrees_with_string_indexer(spark):
     labels = StringIndexer(inputCol="k", outputCol="i", stringOrderType="frequencyDesc").fit(df).labels
     mine = [r["k"] for r in dense_index(df, "k").orderBy("idx").collect()]
     assert mine == list(labels)
+
+
+def test_reuse_rebuilds_when_input_files_change(spark):
+    from tunelens.session import reuse
+
+    # made-up listens rows for the test
+    root = tempfile.mkdtemp()
+    path = os.path.join(root, "listens.parquet")
+    rows = [("u1", "s1", 1, "f")]
+    spark.createDataFrame(rows, "user_id string, song_id string, play_count int, source_file string") \
+        .write.parquet(path)
+    builds = []
+
+    def build():
+        builds.append(1)
+        return len(builds)
+
+    assert reuse(spark, "probe", root, ("listens",), build) == 1
+    assert reuse(spark, "probe", root, ("listens",), build) == 1
+    spark.createDataFrame(rows, "user_id string, song_id string, play_count int, source_file string") \
+        .write.mode("append").parquet(path)
+    assert reuse(spark, "probe", root, ("listens",), build) == 2
