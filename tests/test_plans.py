@@ -85,11 +85,13 @@ def _single_partition_children(text: str) -> list[str]:
 def test_no_job_gathers_row_level_data_into_one_partition(spark, sf001):
     seen = 0
     for job in (activity.activity_quartiles, activity.most_active_users, activity.listens_quality_report,
-                activity.play_count_buckets, activity.top_songs_per_user, reports.cleaning_audit):
+                activity.play_count_buckets, activity.top_songs_per_user, reports.cleaning_audit,
+                lambda spark, d: activity.user_song_index_frame(activity.prune_inactive(spark, d)),
+                activity.weighted_random_split):
         children = _single_partition_children(executed(job(spark, sf001)))
         seen += len(children)
         for child in children:
-            assert child.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate")), (job.__name__, child)
+            assert child.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate")), (job, child)
     assert seen > 0
 
 
