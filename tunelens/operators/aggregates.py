@@ -219,19 +219,29 @@ def collect_ordered(df: DataFrame, keys: Sequence[str], values: dict[str, str],
     return gathered.select(*keys, *[F.col("_items")[f"_p_{out}"].alias(out) for out in values])
 
 
+def activity_per_key(df: DataFrame, user: str, item: str, weight: str) -> tuple[DataFrame, DataFrame]:
+    """Written per-key tables: (user, _n distinct items) and (item, _w total weight),
+    null keys left out.  Pruning cuts and semi-joins both read them."""
+    breadth = freeze(user_breadth(df.where(F.col(user).isNotNull()), user, item, "_n"), "user_breadth")
+    popularity = freeze(item_popularity(df.where(F.col(item).isNotNull()), item, weight, "_w"),
+                        "item_popularity")
+    return breadth, popularity
+
+
 def prune_inactive(df: DataFrame, user: str, item: str, weight: str,
-                   fraction: tuple[int, int] = (1, 4)) -> tuple[DataFrame, DataFrame]:
+                   fraction: tuple[int, int] = (1, 4),
+                   per_key: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Keep rows of users above the ``fraction`` quantile of distinct items and of
     items above the same quantile of total ``weight``, strictly.
 
     Both cuts come from the unpruned table and are applied once.  Returns
     ``(pruned_rows, cuts)`` where ``cuts`` holds ``user_q`` and ``item_q``.
-    Rows with a null user or item are dropped.
+    Rows with a null user or item are dropped.  ``per_key`` passes tables from
+    ``activity_per_key`` already written for ``df``.
     """
     # one row per user and per item; both feed a cut and a semi-join, so they are
-    # computed once and frozen rather than re-derived from the rows four times
-    breadth = freeze(user_breadth(df.where(F.col(user).isNotNull()), user, item, "_n"))
-    popularity = freeze(item_popularity(df.where(F.col(item).isNotNull()), item, weight, "_w"))
+    # computed once and written rather than re-derived from the rows four times
+    breadth, popularity = per_key if per_key is not None else activity_per_key(df, user, item, weight)
     cuts_user = exact_quantiles(breadth, "_n", {"user_q": fraction})
     cuts_item = exact_quantiles(popularity, "_w", {"item_q": fraction})
     user_q = cuts_user.scalar()

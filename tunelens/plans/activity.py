@@ -103,12 +103,16 @@ def song_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_totals(spark, song_play_totals_frame(spark, data_dir), "song_play_totals")
 
 
+def _per_key(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct songs per user and total plays per song of the clean listens,
+    written once per application and input state (quartiles and pruning share them)."""
+    return reuse(spark, "activity_per_key", data_dir, LISTENS_INPUTS,
+                 lambda: agg.activity_per_key(_clean(spark, data_dir), "user_id", "song_id", "play_count"))
+
+
 def _quartile_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    clean = _clean(spark, data_dir)
-    breadth = agg.user_breadth(clean.where(F.col("user_id").isNotNull()), "user_id", "song_id", "songs")
-    popularity = agg.item_popularity(clean.where(F.col("song_id").isNotNull()), "song_id",
-                                     "play_count", "total_plays")
-    return breadth, popularity
+    breadth, popularity = _per_key(spark, data_dir)
+    return (breadth.withColumnRenamed("_n", "songs"), popularity.withColumnRenamed("_w", "total_plays"))
 
 
 def activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +135,7 @@ def approx_activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pruned_listens_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     pruned, _ = agg.prune_inactive(_clean(spark, data_dir), "user_id", "song_id", "play_count",
-                                   PRUNE_FRACTION)
+                                   PRUNE_FRACTION, per_key=_per_key(spark, data_dir))
     return pruned
 
 
