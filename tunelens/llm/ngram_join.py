@@ -8,15 +8,15 @@ orders at once before their sets are compared.  The steps:
 2. Rarest n-grams come first in the orders.  A class whose first n-grams occur nowhere else has no
    partner at all, which settles most classes.  Only hashes of n-grams are shuffled for this.
 3. The first n-gram of each class under several orders groups the rest.  Each class is compared with one leader
-   of its group, not with all members, which joins up large groups of near copies at linear cost.
-4. Classes that still share enough n-grams with other components are joined in full: prefixes under all
-   orders, intersected, then verified.  So no link between components is missed.
+   of its group, not with all members, which joins up groups of close copies at linear cost.
+4. Classes that still share enough n-grams with other components are joined in full: they are dealt into
+   blocks, blocks with a common prefix n-gram meet, and there classes whose prefixes meet under all orders are
+   compared.  No link between components is missed, and pairs are never rows of a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,8 @@ from tunelens.session import freeze
 GRAMS_TOGETHER, GRAMS_SENT = 2_000_000, 3_000_000
 #: Seeds of the orders, and under how many of them a class must meet its leader.
 ORDERS, MEETINGS = (1, 2, 3, 4), 2
+#: Classes in a block of the full join.
+BLOCK = 1000
 
 
 def fingerprint(grams: np.ndarray) -> int:
@@ -160,23 +162,64 @@ def open_sets(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     return placed.join(still.select("fp"), "fp", "left_semi")
 
 
-def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) from different components that share a prefix n-gram under every order, rarest n-grams first."""
-    grams = sets.select("fp", "n", "component", F.explode("grams").alias("gram"))
+def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Add the prefix under each order, rarest n-grams first (``prefix_1`` ...), without n-grams that no other set holds."""
+    grams = sets.select("fp", "n", F.explode("grams").alias("gram"))
     grams = grams.join(grams.groupBy("gram").agg(F.count("*").alias("held_by")).where("held_by > 1"), "gram", "left")
-    prefix = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
-
-    def under(seed: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("fp").orderBy(F.coalesce("held_by", F.lit(1)), in_order(F.col("gram"), seed)))
-        return grams.withColumn("place", place).where(F.col("place") <= prefix).where("held_by > 1").select(
-            F.lit(seed).alias("order"), "gram", "fp", "n", "component")
-
-    first = freeze(reduce(DataFrame.unionAll, map(under, ORDERS)), "prefixes")
-    one, other = first.alias("x"), first.alias("y")
-    met = one.join(other, (F.col("x.order") == F.col("y.order")) & (F.col("x.gram") == F.col("y.gram")) & (F.col("x.fp") < F.col("y.fp"))
-                   & (F.col("x.component") != F.col("y.component")) & (percent * F.greatest("x.n", "y.n") <= 100 * F.least("x.n", "y.n")))
-    orders = met.groupBy(F.col("x.fp").alias("a"), F.col("y.fp").alias("b")).agg(F.size(F.collect_set("x.order")).alias("orders"))
-    return orders.where(F.col("orders") == len(ORDERS)).select("a", "b")
+    length = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    for s in ORDERS:
+        place = F.row_number().over(Window.partitionBy("fp").orderBy(F.coalesce("held_by", F.lit(1)), in_order(F.col("gram"), s)))
+        grams = grams.withColumn(f"in_{s}", (place <= length) & (F.col("held_by") > 1))
+    prefixes = grams.groupBy("fp").agg(*(F.collect_list(F.when(F.col(f"in_{s}"), F.col("gram"))).alias(f"prefix_{s}") for s in ORDERS))
+    return sets.join(prefixes, "fp")
+
+
+def links_within(x: pd.DataFrame, y: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links (a, b) from the sets of ``x`` to other components in ``y``, one for each set and component."""
+
+    def postings(column: str) -> tuple[np.ndarray, np.ndarray]:
+        grams, owner = np.concatenate(y[column].tolist()), np.repeat(np.arange(len(y)), y[column].str.len())
+        order = np.argsort(grams, kind="stable")
+        return grams[order], owner[order]
+
+    def holders(grams: np.ndarray, index: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """How many of ``grams`` each set of ``y`` holds."""
+        low, high = (np.searchsorted(index[0], grams, side) for side in ("left", "right"))
+        sizes = high - low
+        at = np.repeat(low - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+        return np.bincount(index[1][at], minlength=len(y))
+
+    prefixes, whole = [(f"prefix_{s}", postings(f"prefix_{s}")) for s in ORDERS], postings("grams")
+    n, component, fps, out = y["n"].to_numpy(), y["component"].to_numpy(), y["fp"].to_numpy(), []
+    for row in x.to_dict("records"):
+        able = (component != row["component"]) & (percent * np.maximum(n, row["n"]) <= 100 * np.minimum(n, row["n"]))
+        for name, index in prefixes:
+            if able.any():
+                able &= holders(row[name], index) > 0
+        if able.any():
+            common = holders(row["grams"], whole)
+            found = np.flatnonzero(able & (100 * common >= percent * (n + row["n"] - common)))
+            found = found[np.unique(component[found], return_index=True)[1]]
+            out += [(row["fp"], int(fp)) for fp in fps[found]]
+    return out
+
+
+def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all components of ``sets`` which any similar pair joins."""
+    first = F.array_min(F.transform("grams", lambda g: in_order(g, ORDERS[0])))
+    sets = freeze(with_prefixes(sets, percent).withColumn("first", first), "prefixes")
+    blocks = 1 + sets.count() // BLOCK
+    salts = sets.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("salts"))  # a frequent first n-gram gets several blocks
+    sets = freeze(sets.join(salts, "first").withColumn("block", F.xxhash64(F.pmod("first", F.lit(blocks)), F.pmod(F.xxhash64("fp"), "salts"))).drop("first", "salts"), "blocks")
+    held = sets.select("block", F.explode(f"prefix_{ORDERS[0]}").alias("gram")).distinct()
+    pairs = held.withColumnRenamed("block", "one").join(held.withColumnRenamed("block", "other"), "gram").where("one <= other").select("one", "other").distinct()
+    pairs = freeze(pairs, "block-pairs")
+    x, y = (joined.toDF(*joined.columns) for joined in (pairs.join(sets.withColumnRenamed("block", c), c) for c in ("one", "other")))
+
+    def compare(keys: tuple, x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(links_within(x, y, percent), columns=["a", "b"], dtype="int64")
+
+    return x.groupBy("one", "other").cogroup(y.groupBy("one", "other")).applyInPandas(compare, "a long, b long")
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id", width: int = 5, percent: int = 75) -> DataFrame:
@@ -202,13 +245,13 @@ def join_similar(docs: DataFrame, key: str = "doc_id", width: int = 5, percent:
             fps = batch.column(0).to_pylist()
             sets = [s for run in portions(batch.column(1).to_pylist()) for s in shingle_sets(run, width)]
             rows = [(fp, len(s), s.view(np.int64)) for fp, s in zip(fps, sets, strict=True) if fp == fingerprint(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64())))],
-                                             names=["fp", "n", "grams"])
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=["fp", "n", "grams"])
 
     sets = freeze(docs.join(matched, "key").select("fp", "text").mapInArrow(grams_of, "fp long, n long, grams array<long>"), "open-sets")
     links = freeze(verify(leader_pairs(sets), sets, percent), "links")
     left = freeze(open_sets(sets, connected_components(links), percent), "open-sets")
-    found = connected_components(links.unionAll(verify(prefix_pairs(left, percent), left, percent)))
+    found = connected_components(links.unionAll(links_between_components(left, percent)))
 
     named = classes.join(found, classes["fp"] == found["node"], "left").select("fp", "n", "key", F.coalesce("component", "fp").alias("component"))
     first = named.groupBy("component").agg(F.min("key").alias("component_id"))
