@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.llm.common import read_columns
@@ -33,7 +33,7 @@ from tunelens.session import freeze
 #: n-grams compared by one task at a time, and gathered by a task before it sends them on.
 GRAMS_TOGETHER, GRAMS_SENT = 2_000_000, 3_000_000
 #: Seeds of the orders, and under how many of them a class must meet its leader.
-ORDERS, MEETINGS = (1, 2, 3, 4), 2
+ORDERS, MEETINGS = (1, 2, 3), 2
 #: Classes in a block of the full join.
 BLOCK = 1000
 
@@ -154,24 +154,33 @@ def leader_pairs(sets: DataFrame) -> DataFrame:
 
 
 def open_sets(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Sets, with their component, of which enough n-grams occur in other components."""
+    """Sets that may be similar to one of another component, with ``component`` and their prefixes (``prefix_1`` ...).
+
+    All orders start with the n-grams of even hash, rarest first, so that only those need counting; the others follow.
+    A similar set lacks at most ``n`` less ``percent`` of the n-grams, so enough of the counted ones occur elsewhere.
+    """
+
+    def even(g: Column) -> Column:
+        return g.bitwiseAND(F.lit(1)) == 0
+
     placed = sets.join(found, sets["fp"] == found["node"], "left").select("fp", "n", "grams", F.coalesce("component", "fp").alias("component"))
-    grams = placed.select("fp", "n", "component", F.explode("grams").alias("gram"))
-    across = grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
-    still = grams.join(across, "gram").groupBy("fp", "n").count().where(100 * F.col("count") >= percent * F.col("n"))
-    return placed.join(still.select("fp"), "fp", "left_semi")
+    grams = placed.select("fp", "component", F.explode(F.filter("grams", even)).alias("gram"))
+    held = grams.groupBy("gram").agg(F.count("*").alias("held_by"), (F.min("component") != F.max("component")).alias("across")).where("held_by > 1")
+    known = grams.select("fp", "gram").join(held, "gram").groupBy("fp").agg(
+        F.count_if("across").alias("across"), F.collect_list(F.struct("held_by", "gram")).alias("shared"))
+    spare = F.col("n") - F.ceil(percent * F.col("n") / 100)
+    rows = placed.join(known, "fp", "left").withColumn("counted", F.size(F.filter("grams", even)))
+    rows = rows.where(F.coalesce("across", F.lit(0)) >= F.col("counted") - spare)
 
+    def prefix(seed: int) -> Column:
+        shared = F.coalesce("shared", F.array().cast("array<struct<held_by:bigint,gram:bigint>>"))
+        ranked = F.sort_array(F.transform(shared, lambda x: F.struct(x["held_by"], in_order(x["gram"], seed), x["gram"].alias("gram"))))
+        rest = F.sort_array(F.transform(F.filter("grams", lambda g: ~even(g)), lambda g: F.struct(in_order(g, seed), g.alias("gram"))))
+        alone = F.col("counted") - F.size(shared)
+        return F.concat(F.transform(F.slice(ranked, 1, F.greatest(F.lit(0), spare + 1 - alone).cast("int")), lambda x: x["gram"]),
+                                    F.transform(F.slice(rest, 1, F.greatest(F.lit(0), spare + 1 - F.col("counted")).cast("int")), lambda x: x["gram"]))
 
-def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Add the prefix under each order, rarest n-grams first (``prefix_1`` ...), without n-grams that no other set holds."""
-    grams = sets.select("fp", "n", F.explode("grams").alias("gram"))
-    grams = grams.join(grams.groupBy("gram").agg(F.count("*").alias("held_by")).where("held_by > 1"), "gram", "left")
-    length = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
-    for s in ORDERS:
-        place = F.row_number().over(Window.partitionBy("fp").orderBy(F.coalesce("held_by", F.lit(1)), in_order(F.col("gram"), s)))
-        grams = grams.withColumn(f"in_{s}", (place <= length) & (F.col("held_by") > 1))
-    prefixes = grams.groupBy("fp").agg(*(F.collect_list(F.when(F.col(f"in_{s}"), F.col("gram"))).alias(f"prefix_{s}") for s in ORDERS))
-    return sets.join(prefixes, "fp")
+    return rows.select("fp", "n", "component", "grams", *(prefix(s).alias(f"prefix_{s}") for s in ORDERS))
 
 
 def links_within(x: pd.DataFrame, y: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
@@ -205,21 +214,26 @@ def links_within(x: pd.DataFrame, y: pd.DataFrame, percent: int) -> list[tuple[i
 
 
 def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join all components of ``sets`` which any similar pair joins."""
+    """Links (a, b) that join all components of ``sets`` (see ``open_sets``) which any similar pair joins.
+
+    Sets are dealt into blocks by their first n-gram, a frequent one over several.  A set goes to each block that holds one of
+    its prefix n-grams.
+    """
     first = F.array_min(F.transform("grams", lambda g: in_order(g, ORDERS[0])))
-    sets = freeze(with_prefixes(sets, percent).withColumn("first", first), "prefixes")
+    places = sets.select("fp", first.alias("first"))
     blocks = 1 + sets.count() // BLOCK
-    salts = sets.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("salts"))  # a frequent first n-gram gets several blocks
-    sets = freeze(sets.join(salts, "first").withColumn("block", F.xxhash64(F.pmod("first", F.lit(blocks)), F.pmod(F.xxhash64("fp"), "salts"))).drop("first", "salts"), "blocks")
-    held = sets.select("block", F.explode(f"prefix_{ORDERS[0]}").alias("gram")).distinct()
-    pairs = held.withColumnRenamed("block", "one").join(held.withColumnRenamed("block", "other"), "gram").where("one <= other").select("one", "other").distinct()
-    pairs = freeze(pairs, "block-pairs")
-    x, y = (joined.toDF(*joined.columns) for joined in (pairs.join(sets.withColumnRenamed("block", c), c) for c in ("one", "other")))
-
-    def compare(keys: tuple, x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(links_within(x, y, percent), columns=["a", "b"], dtype="int64")
-
-    return x.groupBy("one", "other").cogroup(y.groupBy("one", "other")).applyInPandas(compare, "a long, b long")
+    salts = places.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("salts"))
+    block = F.xxhash64(F.pmod("first", F.lit(blocks)), F.pmod(F.xxhash64("fp"), "salts"))
+    places = freeze(places.join(salts, "first").select("fp", block.alias("block")), "blocks")
+    held = sets.select("fp", F.explode(f"prefix_{ORDERS[0]}").alias("gram")).join(places, "fp")
+    there = held.select("gram", F.col("block").alias("other")).distinct()
+    sent = held.join(there, "gram").select("fp", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).distinct()
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = (rows[rows["block"] == rows[c]] for c in ("one", "two"))
+        return pd.DataFrame(links_within(x, y, percent) if len(x) and len(y) else [], columns=["a", "b"], dtype="int64")
+
+    return sent.join(sets, "fp").groupBy("one", "two").applyInPandas(compare, "a long, b long")
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id", width: int = 5, percent: int = 75) -> DataFrame:
