@@ -20,7 +20,7 @@ from tunelens.llm.common import free_name, let, read_columns
 from tunelens.session import freeze
 
 #: Documents ranked by one task at a time, whatever share of all rows their source holds.
-RANKED_TOGETHER = 20_000
+RANKED_TOGETHER = 2_000
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> DataFrame:
