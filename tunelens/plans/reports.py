@@ -10,6 +10,7 @@ from tunelens.functions.columns import extract_fixed_width
 from tunelens.operators.joins import exclude_keys
 from tunelens.session import materialize, new_work_path
 from tunelens.sources.tables import read_table
+from tunelens.sources.text import write_delimited
 
 # Jobs of this module, by name.
 JOBS = (
@@ -99,7 +100,7 @@ def clean_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     returned table) and the delimited export is made from that copy.
     """
     table = materialize(clean_labels_frame(spark, data_dir), new_work_path(spark, "clean_genre_labels"))
-    table.write.mode("errorifexists").option("sep", "\t").csv(new_work_path(spark, "clean_genre_labels_tsv"))
+    write_delimited(table, new_work_path(spark, "clean_genre_labels_tsv"), sep="\t")
     return table
 
 

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 _REUSED: dict[tuple, object] = {}
@@ -63,7 +64,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 128 * 1024 * 1024,
-                  min_partitions: int | None = None, max_partitions: int = 200_000) -> int:
+                  min_partitions: int | None = None) -> int:
     """Set ``spark.sql.shuffle.partitions`` so one partition of a full shuffle of the
     input is about ``target_bytes``, and return it.
 
@@ -74,7 +75,7 @@ def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 128
     cores = spark.sparkContext.defaultParallelism
     floor = min_partitions if min_partitions is not None else 2 * cores
     wanted = -(-input_bytes(spark, paths) // target_bytes)
-    n = int(max(floor, min(max_partitions, wanted)))
+    n = int(max(floor, wanted))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
     return n
@@ -138,17 +139,14 @@ def reuse(spark: SparkSession, name: str, data_dir: str, tables: tuple[str, ...]
     """Build a written intermediate (a table read back, a saved model) once per
     application and input state, and hand the same object to later jobs.
 
-    The key is the application, ``name``, the data folder and the exact list of
-    input files of ``tables`` (a listing, no data is read), so new or replaced
-    files lead to a fresh build.
+    The key is the application, ``name``, the data folder and a fingerprint of the input
+    files of ``tables`` (names, lengths and modification times, reduced by a Spark job to one row), so
+    new or replaced files lead to a fresh build.
     """
-    # imported here: the table schemas module itself builds on this one
-    from tunelens.sources.tables import SCHEMAS
-
-    # listing with the declared schema reads no file footers
-    files = tuple(sorted(f for t in tables
-                         for f in spark.read.schema(SCHEMAS[t]).parquet(table_path(data_dir, t)).inputFiles()))
-    key = (spark.sparkContext.applicationId, name, os.path.abspath(data_dir), files)
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    state = tuple(files.agg(F.count(F.lit(1)), F.sum(one)).first())
+    key = (spark.sparkContext.applicationId, name, data_dir, state)
     if key not in _REUSED:
         _REUSED[key] = build()
     return _REUSED[key]

@@ -28,6 +28,10 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path)
 
 
+#: Written and read alike, so that every string survives: null is ``\\N``, an empty string is quoted, quotes are doubled.
+EXACT_TEXT = {"nullValue": "\\N", "emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_with_header(spark: SparkSession, path: str, schema: StructType | None = None,
                      sep: str = ",") -> DataFrame:
     """Reload delimited text by header name.
@@ -35,7 +39,7 @@ def read_with_header(spark: SparkSession, path: str, schema: StructType | None =
     With ``schema`` the columns are typed as declared (matched by header name, so
     numbers come back as numbers); without it every column is a string.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.options(**EXACT_TEXT).option("multiLine", True).option("header", True).option("sep", sep)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
@@ -46,7 +50,7 @@ def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = "
 
     Vector columns must be flattened to arrays or scalars first.
     """
-    (df.write.mode("errorifexists")
+    (df.write.mode("errorifexists").options(**EXACT_TEXT)
      .option("header", header)
      .option("sep", sep)
      .csv(path))
