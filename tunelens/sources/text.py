@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 #: Written and read alike, so that every string survives: null is ``\\N``, an empty string is quoted, quotes are doubled.
-EXACT_TEXT = {"nullValue": "\\N", "emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXACT_TEXT = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_with_header(spark: SparkSession, path: str, schema: StructType | None = None,
