@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tunelens.operators.aggregates import exact_quantiles
 from tunelens.plans import activity, reports
 from tunelens.sources.tables import read_table
 
@@ -101,3 +102,16 @@ def test_report_summary_scans_listens_once(spark, sf001):
 
 def test_activity_histograms_scan_listens_once(spark, sf001):
     assert _listens_scans(executed(activity.activity_histograms(spark, sf001))) == 1
+
+
+def test_singleton_flags_read_the_written_pruned_table(spark, sf001):
+    activity.prune_inactive(spark, sf001)
+    assert _listens_scans(executed(activity.singleton_flags(spark, sf001))) == 0
+
+
+def test_exact_quantiles_order_values_within_partitions(spark):
+    values = spark.range(1000).select((F.col("id") * 7 % 1000).alias("v"))
+    found = exact_quantiles(values, "v", {"low": (1, 4), "high": (9, 10)})
+    assert tuple(found.head()) == (249, 899)
+    for child in _single_partition_children(executed(found)):
+        assert child.startswith("HashAggregate")

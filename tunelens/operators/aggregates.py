@@ -8,10 +8,11 @@ holding a third of all rows reaches the reducer as one partial row per map task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -94,17 +95,21 @@ def exact_quantiles(df: DataFrame, col: str, fractions: dict[str, float | tuple[
     """Discrete quantiles: for each ``{name: fraction}`` the value at position
     ceil(fraction * n) of the n non-null values in ascending order.
 
-    The values are first reduced to a (value, frequency) histogram by a
-    distributed aggregate; only the distinct values -- bounded by the value
-    domain, not the row count -- are then ordered to find the positions.
-    Fractions may be rationals ``(num, den)`` so positions are exact.
+    The values are first reduced to a (value, frequency) histogram, which is
+    range-partitioned and written.  Positions are running sums within a partition
+    plus the sizes of the partitions before it, so no task orders all distinct
+    values.  Fractions may be rationals ``(num, den)`` so positions are exact.
     """
     hist = (df.where(F.col(col).isNotNull())
             .groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    cum = hist.select("_v", F.sum("_c").over(running).alias("_cum"),
-                      F.sum("_c").over(everything).alias("_n"))
+    hist = freeze(hist.repartitionByRange("_v").withColumn("_pid", F.spark_partition_id()), "histogram")
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    sizes = hist.groupBy("_pid").agg(F.sum("_c").alias("_size"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"),
+                           F.sum("_size").over(Window.partitionBy()).alias("_n"))
+    running = Window.partitionBy("_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (hist.withColumn("_upto", F.sum("_c").over(running)).join(offsets, "_pid")
+           .select("_v", (F.col("_off") + F.col("_upto")).alias("_cum"), "_n"))
     return cum.agg(*[F.min(F.when(F.col("_cum") >= _position(frac, "_n"), F.col("_v"))).alias(name)
                      for name, frac in fractions.items()])
 
@@ -130,12 +135,18 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float] = (0.25,), rel_err
     return exact_quantiles(df, col, names)
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], name: str = "attribute") -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str], name: str = "attribute", together: int = 10) -> DataFrame:
     """Count, mean, sample standard deviation, min and max per column, one row each.
 
-    NaN counts like null.  All statistics come from a single aggregation pass,
-    then the wide result is turned into one row per column.
+    NaN counts like null.  ``together`` columns are aggregated at a time: an aggregate over
+    all of a wide table's columns is too large to be compiled.  Each scan of a columnar table
+    reads its own columns only, so nothing is read twice.
     """
+    parts = [_describe(df, cols[i:i + together], name) for i in range(0, len(cols), together)]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _describe(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
     exprs = []
     for c in cols:
         v = F.when(~F.isnan(F.col(c)), F.col(c).cast("double"))
@@ -162,11 +173,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearso
     cols = list(cols)
     complete = drop_incomplete(df.select(*[F.col(c).cast("double").alias(c) for c in cols]), cols)
     vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(complete).select("_v")
-    # one pass: the row count and which columns are constant (their correlations are undefined)
-    stats = complete.agg(F.count(F.lit(1)).alias("_n"),
-                         *[(F.min(c) == F.max(c)).alias(f"_const{i}") for i, c in enumerate(cols)]).head()
-    n = stats["_n"]
-    constant = [bool(stats[f"_const{i}"]) for i in range(len(cols))]
+    # one pass: the row count and which columns are constant (their correlations are undefined);
+    # grouped, as a summary of no rows at all is an error
+    summary = Summarizer.metrics("count", "min", "max").summary(F.col("_v"))
+    stats = vectors.groupBy(F.lit("all")).agg(summary.alias("_s")).select("_s.*").head()
+    n = stats["count"] if stats else 0
+    constant = [low == high for low, high in zip(stats["min"], stats["max"], strict=True)] if stats else []
     values: list[list[float | None]] = [[None] * len(cols) for _ in cols]
     if n >= 2:
         matrix = Correlation.corr(vectors, "_v", method).head()[0].toArray()
@@ -252,16 +264,3 @@ def prune_inactive(df: DataFrame, user: str, item: str, weight: str,
     cuts = cuts_user.select(F.col("user_q").cast("long").alias("user_q"),
                             cuts_item.select(F.col("item_q").cast("long")).scalar().alias("item_q"))
     return pruned.select(*df.columns), cuts
-
-
-def key_counts(df: DataFrame, key: str, name: str = "rows") -> DataFrame:
-    """Rows per key value (null as its own key)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
-def sum_columns(cols: Iterable[str]) -> Column:
-    """Null-safe sum of several columns as one expression."""
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.coalesce(F.col(c), F.lit(0))
-    return total

@@ -206,7 +206,7 @@ def singleton_flags_frame(pruned: DataFrame) -> DataFrame:
 
 def singleton_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned listens with flags for users and songs occurring in exactly one row."""
-    return singleton_flags_frame(pruned_listens_frame(spark, data_dir))
+    return singleton_flags_frame(prune_inactive(spark, data_dir))
 
 
 def top_songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def approx_play_count_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned listens labelled 'train' (weight 0.8) or 'test' (0.2), by a seeded
     hash of each row."""
-    return random_split(pruned_listens_frame(spark, data_dir), (1 - TEST_FRACTION, TEST_FRACTION),
+    return random_split(prune_inactive(spark, data_dir), (1 - TEST_FRACTION, TEST_FRACTION),
                         seed=SPLIT_SEED, key_cols=LISTEN_COLUMNS)
 
 

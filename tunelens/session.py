@@ -135,6 +135,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name`` is stored: ``name.parquet`` or, as delivered, tab-separated ``name.tsv`` or lines in ``name.txt``."""
+    forms = [table_path(data_dir, name), *(os.path.join(data_dir, f"{name}.{form}") for form in ("tsv", "txt"))]
+    return next((p for p in forms if path_exists(spark, p)), forms[0])
+
+
 def reuse(spark: SparkSession, name: str, data_dir: str, tables: tuple[str, ...], build):
     """Build a written intermediate (a table read back, a saved model) once per
     application and input state, and hand the same object to later jobs.
@@ -143,7 +149,7 @@ def reuse(spark: SparkSession, name: str, data_dir: str, tables: tuple[str, ...]
     files of ``tables`` (names, lengths and modification times, reduced by a Spark job to one row), so
     new or replaced files lead to a fresh build.
     """
-    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    files = spark.read.format("binaryFile").load([stored_path(spark, data_dir, t) for t in tables])
     one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     state = tuple(files.agg(F.count(F.lit(1)), F.sum(one)).first())
     key = (spark.sparkContext.applicationId, name, data_dir, state)

@@ -1,5 +1,7 @@
 """Declared schemas of the stored tables, and a reader that enforces them.
 
+A table may be stored as Parquet or as the text files it was delivered in.
+
 Reading with a declared schema (never inference) keeps types stable between
 deliveries and lets the Parquet scan prune columns and push filters down.
 """
@@ -7,6 +9,7 @@ deliveries and lets the Parquet scan prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -16,7 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tunelens.session import table_path
+from tunelens.session import stored_path
+from tunelens.sources.text import read_delimited, read_lines
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -45,5 +49,15 @@ SCHEMAS: dict[str, StructType] = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Text deliveries (see ``stored_path``) hold the columns before ``source_file``, which is the name
+    of the file a row stands in.  A field that does not parse is null.
+    """
+    path, schema = stored_path(spark, data_dir, name), SCHEMAS[name]
+    if path.endswith(".parquet"):
+        return spark.read.schema(schema).parquet(path)
+    held = StructType([f for f in schema if f.name != "source_file"])
+    rows = read_delimited(spark, path, held, sep="\t") if path.endswith(".tsv") else read_lines(spark, path).withColumnRenamed("value", "line")
+    named = {"source_file": F.col("_metadata.file_name")} if "source_file" in schema.names else {}
+    return rows.withColumns(named).select(*schema.names)
