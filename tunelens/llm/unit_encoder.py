@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,6 +13,18 @@ from tokenizers import Tokenizer
 REMEMBERED = 600_000
 
 
+class Numbering(dict):
+    """Numbers keys in the order in which they are first looked up; ``new`` lists those since it was last emptied."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 class UnitEncoder:
     """Ids of texts that fall apart into units which the tokenizer encodes independently.
 
@@ -28,7 +41,7 @@ class UnitEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index = Numbering()
         self.ids, self.sizes, self.right = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, bool)
 
     def _learn(self, new: list[str]) -> None:
@@ -37,7 +50,6 @@ class UnitEncoder:
         right = [a == b for a, b in zip(found, wanted, strict=True)]
         found = wanted
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.index.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.right = np.concatenate([self.right, np.array(right, bool)])
@@ -47,10 +59,11 @@ class UnitEncoder:
         if len(self.index) > REMEMBERED:
             self._forget()
         cut = [[t] if self.whole and self.whole.search(t) else self.units.findall(t) for t in texts]
-        if new := list({u for own in cut for u in own if u not in self.index}):
-            self._learn(new)
         n_units = np.fromiter(map(len, cut), np.int64, len(cut))
-        at = np.fromiter((self.index[u] for own in cut for u in own), np.int64, int(n_units.sum()))
+        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(cut)), np.int64, int(n_units.sum()))
+        if self.index.new:
+            self._learn(self.index.new)
+            self.index.new = []
         sizes, starts = self.sizes[at], (np.cumsum(self.sizes) - self.sizes)[at]
         ids = self.ids[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))]
         ends = np.cumsum(n_units)
