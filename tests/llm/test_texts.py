@@ -14,7 +14,7 @@ from tunelens.llm.common import tokenizer_file
 from tunelens.llm.language_id import identify_languages, keep_identified
 from tunelens.llm.piece_codec import encode_pieces
 from tunelens.llm.token_counts import count_tokens
-from tunelens.llm.token_files import TokenFile, read_token_files, write_token_files
+from tunelens.llm.token_files import TokenFile, encoder_for, read_token_files, write_token_files
 from tunelens.session import new_work_path
 
 PIECES, BYTES = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.json")
@@ -85,3 +85,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in got if r["doc_id"] < 0} == {"und"}
     assert all(0 <= r["score"] <= 1 and r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1) for r in got)
     assert keep_identified(docs.where("doc_id < 0")).count() == 0
+
+
+def test_latin_units_have_the_ids_of_the_whole_tokenizer():
+    encoder = encoder_for(BYTES)
+    # made up for the test: each cut of the split pattern, next to characters that the quick way leaves to the tokenizer
+    texts = ["don't x''s 'S we'll", " 's a1b22,;c", "école, ÉCOLE× ÷ø ñ", "a\xadb µm 漢字x é", "<|endoftext|>", "a<|endoftext|> b  c", "", "~!\x7f a_b"]
+    ids, sizes, _ = encoder.encode(texts)
+    wanted = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [e.ids for e in wanted]

@@ -19,7 +19,7 @@ import json
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +29,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from tunelens.llm.common import read_columns, tokenizer_file
 from tunelens.llm.token_counts import portions
@@ -39,10 +39,26 @@ from tunelens.session import materialize, new_work_path
 MAGIC = b"TOKIDS01"
 #: White space as the tokenizer's split pattern understands it.
 WHITE = "\t-\r \x85\xa0  -     　"
+#: Latin letters, and how the split pattern cuts what consists of them and visible ASCII characters.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+LATIN_UNIT, LATIN_PARTS = re.compile(f" ?[!-~{LATIN}]+"), re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^ 0-9{LATIN}]+")
+#: Byte-level models write a byte as the Latin-1 character of its number if that is visible, else as the next character from 256 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Bytes of ids handed to Spark at once.
 BATCH_BYTES = 8_000_000
 
 
+def latin_encoder(model: models.Model) -> Callable[[str], list[int] | None]:
+    """Encodes units of Latin letters and visible ASCII characters with the model alone, which skips the tokenizer's other steps."""
+
+    def encode(unit: str) -> list[int] | None:
+        if not LATIN_UNIT.fullmatch(unit):
+            return None
+        return [t.id for part in LATIN_PARTS.findall(unit) for t in model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))]
+
+    return encode
+
+
 @lru_cache(maxsize=2)
 def encoder_for(path: str) -> UnitEncoder:
     """Encoder of a tokenizer file; only byte-level ones with the usual split pattern are cut into words."""
@@ -51,7 +67,8 @@ def encoder_for(path: str) -> UnitEncoder:
     before = settings["pre_tokenizer"] or {}
     by_word = before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not settings["normalizer"]
     units = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+" if by_word else r"(?s).+"
-    return UnitEncoder(tokenizer, re.compile(units), [t["content"] for t in settings["added_tokens"]])
+    return UnitEncoder(tokenizer, re.compile(units), [t["content"] for t in settings["added_tokens"]],
+                       quick=latin_encoder(tokenizer.model) if by_word else None)
 
 
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:

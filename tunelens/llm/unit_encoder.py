@@ -32,11 +32,13 @@ class UnitEncoder:
     hold one of ``whole`` (strings the tokenizer looks for before it cuts) are
     encoded in one piece.  ``expected`` may give the ids that units must have: where
     the tokenizer differs, those are taken, and ``encode`` tells which texts are concerned.
+    ``quick`` may give the ids of a unit in a cheaper way, or None where it has none.
     """
 
     def __init__(self, tokenizer: Tokenizer, units: re.Pattern[str], whole: list[str] | None = None,
-                 expected: Callable[[list[str]], list[list[int]]] | None = None) -> None:
-        self.tokenizer, self.units, self.expected = tokenizer, units, expected
+                 expected: Callable[[list[str]], list[list[int]]] | None = None,
+                 quick: Callable[[str], list[int] | None] | None = None) -> None:
+        self.tokenizer, self.units, self.expected, self.quick = tokenizer, units, expected, quick
         self.whole = re.compile("|".join(map(re.escape, whole))) if whole else None
         self._forget()
 
@@ -44,8 +46,14 @@ class UnitEncoder:
         self.index = Numbering()
         self.ids, self.sizes, self.right = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, bool)
 
+    def _ids_of(self, units: list[str]) -> list[list[int]]:
+        found = [self.quick(u) if self.quick and not (self.whole and self.whole.search(u)) else None for u in units]
+        rest = [u for u, ids in zip(units, found, strict=True) if ids is None]
+        others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(others).ids if ids is None else ids for ids in found]
+
     def _learn(self, new: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        found = self._ids_of(new)
         wanted = self.expected(new) if self.expected else found
         right = [a == b for a, b in zip(found, wanted, strict=True)]
         found = wanted
