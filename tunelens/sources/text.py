@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tunelens.functions.columns import dataset_of_path
 
@@ -56,6 +56,38 @@ def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = "
      .csv(path))
 
 
+#: What stands for characters that would end a field or a line; the last entry keeps the others apart from text that looks like them.
+ESCAPES = {"\t": "%09", "\n": "%0A", "\r": "%0D", "%": "%25"}
+
+
+def escaped_line(columns: list[Column]) -> Column:
+    """The string ``columns`` as one tab-delimited line; a null is an empty field."""
+    def escape(value: Column) -> Column:
+        for character, code in reversed(ESCAPES.items()):
+            value = F.replace(value, F.lit(character), F.lit(code))
+        return F.coalesce(value, F.lit(""))
+
+    return F.concat_ws("\t", *map(escape, columns))
+
+
+def read_escaped(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
+    """Typed scan of lines made by ``escaped_line``, in subfolders that name the string column ``partition``.
+
+    Every line break ends a row, so large files are split between tasks.  Empty, missing and malformed fields are null.
+    """
+    lines = spark.read.schema(f"value string, `{partition}` string").option("lineSep", "\n").text(path)
+    fields = F.split("value", "\t")
+
+    def typed(i: int, field: StructField) -> Column:
+        value = F.nullif(F.get(fields, F.lit(i)), F.lit(""))
+        for character, code in ESCAPES.items():
+            value = F.replace(value, F.lit(code), F.lit(character))
+        return value.try_cast(field.dataType).alias(field.name)
+
+    held = [f for f in schema if f.name != partition]
+    return lines.select(*(typed(i, f) for i, f in enumerate(held)), partition).select(*schema.names)
+
+
 def count_records(spark: SparkSession, root: str, by: str = "file") -> DataFrame:
     """Lines per file (``by="file"``) or per dataset folder (``by="dataset"``).
 
