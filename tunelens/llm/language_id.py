@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import pickle
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,13 +31,29 @@ BUCKETS, LONGEST_CHAIN, REMEMBERED = 1 << 15, 64, 500_000
 _WORD = re.compile(r"[^\W\d_]+|\n")
 
 
-def word_features(word: str, lexicons: dict[str, list[int]]) -> list[int]:
-    """Hashed features of a lower-cased word: affixes, n-grams and the lexicons that hold it."""
-    framed = f"^{word}$"
-    names = [f"<{word[:n]}" for n in (1, 2, 3)] + [f">{word[-n:]}" for n in (1, 2, 3)]
-    names += [framed[i:i + n] for n in (2, 3) for i in range(len(framed) - n + 1)]
-    names += [f"lexicon {k}" for k in lexicons.get(word, ())]
-    return [zlib.crc32(f.encode()) % BUCKETS for f in names]
+def word_features(words: list[str], lexicons: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of lower-cased words, and the word that has each: affixes, n-grams and the lexicons that hold it."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    letters = np.frombuffer(f"^{'$^'.join(words)}$".encode("utf-32-le"), "<u4").astype(np.uint64)
+    owner, ends = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+    left = np.repeat(ends, sizes) - np.arange(len(letters))  # characters up to the end of the word
+    found, owners, code = [], [], letters
+    for n in (2, 3, 4):
+        code = code[:-1] * np.uint64(1_000_003) + letters[n - 1:]
+        grams = np.flatnonzero(left[:len(code)] >= n) if n < 4 else np.zeros(0, np.int64)
+        whole = sizes >= n
+        for kind, at in enumerate((grams, (ends - sizes)[whole], (ends - n)[whole])):  # n-grams, prefixes, suffixes
+            found.append(code[at] * np.uint64(3) + np.uint64(kind))
+            owners.append(owner[at])
+    held = np.array([(i, k) for i, w in enumerate(words) for k in lexicons.get(w, ())], np.int64).reshape(-1, 2)
+    hashes = np.concatenate([*found, held[:, 1].astype(np.uint64)]) * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes >> np.uint64(49)).astype(np.int64) % BUCKETS, np.concatenate([*owners, held[:, 0]])
+
+
+def word_scores(features: tuple[np.ndarray, np.ndarray], weights: np.ndarray, n_words: int) -> np.ndarray:
+    """Sum of the weights of each word's features, for each language."""
+    flat, owner = features
+    return np.stack([np.bincount(owner, w[flat], n_words) for w in weights.T], axis=1)
 
 
 def chains_of(words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,10 +105,8 @@ class LanguageField:
         self.index.update(dict.fromkeys(new, -1))
         self.index.update(zip(known, range(len(self.scores), len(self.scores) + len(known)), strict=True))
         if known:
-            features = [word_features(w, self.lexicons) for w in known]
-            flat = np.fromiter((f for own in features for f in own), np.int64)
-            sizes = np.fromiter(map(len, features), np.int64, len(features))
-            self.scores = np.concatenate([self.scores, np.add.reduceat(self.weights[flat], np.cumsum(sizes) - sizes)])
+            new_scores = word_scores(word_features(known, self.lexicons), self.weights, len(known))
+            self.scores = np.concatenate([self.scores, new_scores.astype(np.float32)])
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text, and the mean probability of its words for it."""
@@ -146,14 +159,12 @@ def fit_field(texts: list[str], labels: list[str], passes: int = 30, lexicon_wor
     inner = np.ones(len(number), bool)
     inner[starts] = False
     seen = truth[np.flatnonzero(inner) - 1].T @ truth[inner]
-    features = [word_features(w, lexicons) for w in vocabulary]
-    flat, owner = np.concatenate(features), np.repeat(np.arange(len(features)), [len(f) for f in features])
+    flat, owner = features = word_features([*vocabulary], lexicons)
     weights, transitions = np.zeros((BUCKETS, len(languages))), np.zeros((len(languages),) * 2)
     past_w, past_t = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
     for _ in range(passes):
-        word_scores = np.stack([np.bincount(owner, w[flat], len(features)) for w in weights.T], axis=1)
-        labels_now, moves = forward_backward(word_scores[number], transitions, starts, sizes)
-        missing = np.stack([np.bincount(number, x, len(features)) for x in (truth - labels_now).T], axis=1)
+        labels_now, moves = forward_backward(word_scores(features, weights, len(vocabulary))[number], transitions, starts, sizes)
+        missing = np.stack([np.bincount(number, x, len(vocabulary)) for x in (truth - labels_now).T], axis=1)
         slope = np.stack([np.bincount(flat, x[owner], BUCKETS) for x in missing.T], axis=1) - 0.01 * weights
         slope_t = seen - moves - 0.01 * transitions
         past_w += slope ** 2
