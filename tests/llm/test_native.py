@@ -37,6 +37,20 @@ def test_statistics_and_common_lines(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_equal_shares_count_alike_in_small_and_large_sources(spark):
+    rows, shells = [], set()
+    for source, size in (("small", 40), ("large", 2400)):
+        for i in range(size):
+            own = " ".join(f"{source}{i}x{k}" for k in range(15 if i % 40 == 0 else 30))
+            shells |= {len(rows)} if i % 40 == 0 else set()
+            rows.append((len(rows), own + ("\nsubscribe to our letter for more news" if i % 10 == 0 else ""), source))
+    copied = [f"copied{k}" for k in range(30)]
+    rows += [(len(rows) + i, " ".join([*copied, "\n", *copied[::-1], "\n", f"edit{i}"]), "tiny") for i in range(2)]
+    got = {r["doc_id"]: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i, r in got.items() if r["n_removed_words"]} == {i for i, t, _ in rows if "subscribe" in t}
+    assert {i for i, r in got.items() if not r["kept"]} == shells and not any(r["base_failed"] for r in got.values())
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["HTTP://A.Example.NET/en/1?x", "http://example.net/de/", "http://xexample.com/de/1", "http://b.example.com/de/1#", "http://y.org/fr/", "http://net", "no scheme", None, "ftp://casino-9.biz/win"]
     labelled = [(f"http://casino-{i}.biz/win", 1) for i in range(20)] + [(f"http://school-{i}.edu/read", 0) for i in range(20)] + [(None, 1)]

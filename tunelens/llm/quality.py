@@ -1,7 +1,7 @@
 """Quality rules: statistics of each text, and lines that many documents of a host share.
 
-Normalised lines are hashed and counted per host; lines of more documents than
-the limit are boilerplate and are removed, and documents with too little left are
+Normalised lines are hashed and counted per host; lines that more than
+a given share of its texts hold are boilerplate and are removed, and documents with too little left are
 rejected.  All of it is DataFrame expressions: the statistics of a text are
 computed in its own row, and only hashes of distinct lines are shuffled.
 """
@@ -89,11 +89,13 @@ def common_lines(lines: DataFrame, docs: DataFrame, share: float, least: int) ->
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", host: str = "source", share: float = 0.05,
-                  least: int = 100, least_left: int = LEAST_WORDS) -> DataFrame:
+                  least: int = 2, least_left: int = LEAST_WORDS) -> DataFrame:
     """One row per document with its statistics, ``n_removed_words`` and the verdict ``kept``.
 
     A document is rejected if its base statistics fail, or if fewer than
     ``least_left`` words are left once lines common to its host are removed.
+    The share decides for small and large hosts alike; ``least`` only keeps a
+    text and its edited copy from making each other's lines common.
     Null keys and hosts are values like any other.  Rows that share a key keep
     their own statistics, and words removed from any of them count for each.  Null, empty and blank
     texts have no words and are rejected.  An empty table gives an empty result.
