@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tunelens.llm.chat import format_conversations, format_turn, parse, read_formatted
@@ -87,6 +88,22 @@ def test_languages_of_held_out_texts(spark):
     assert keep_identified(docs.where("doc_id < 0")).count() == 0
 
 
+def test_texts_of_unknown_languages_are_dropped(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("length(text) > 200")
+    docs = docs.select("doc_id", "text", F.when(F.col("lang") != "es", F.col("lang")).alias("lang"))  # Spanish is not learned
+    kept = {r["known"]: r["kept"] / r["n"] for r in docs.join(keep_identified(docs).select("doc_id", F.lit(1).alias("stays")), "doc_id", "left")
+            .groupBy(F.col("lang").isNotNull().alias("known")).agg(F.count("stays").alias("kept"), F.count("*").alias("n")).collect()}
+    assert kept[True] >= 0.99 and kept[False] <= 0.2
+
+
+def test_texts_with_letters_stay_if_languages_cannot_be_told_apart(spark):
+    rows = [(i, t) for i, t in enumerate(["some words", "é", "123 !", "", None, "more words here"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for lang in ("en",):
+        kept = keep_identified(docs.withColumn("lang", F.lit(lang).cast("string")))
+        assert {r["doc_id"] for r in kept.collect()} == {0, 1, 5}
+
+
 def test_latin_units_have_the_ids_of_the_whole_tokenizer():
     encoder = encoder_for(BYTES)
     # made up for the test: each cut of the split pattern, next to characters that the quick way leaves to the tokenizer

@@ -108,8 +108,8 @@ class LanguageField:
             new_scores = word_scores(word_features(known, self.lexicons), self.weights, len(known))
             self.scores = np.concatenate([self.scores, new_scores.astype(np.float32)])
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The language of each text, and the mean probability of its words for it."""
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, the mean probability of its words for it, and that for each word's own likeliest language."""
         if len(self.index) > REMEMBERED:
             self._forget()
         words = [_WORD.findall(t.lower()) for t in texts]
@@ -120,13 +120,14 @@ class LanguageField:
         text = np.repeat(np.arange(len(texts)), sizes)
         at, starts, lengths = chains_of(numbers, text)
         if not len(at):
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         labels, _ = forward_backward(self.scores[numbers[at]], self.transitions, starts, lengths)
         found = np.bincount(text[at], minlength=len(texts))
         means = np.stack([np.bincount(text[at], p, minlength=len(texts)) for p in labels.T.astype(np.float64)], axis=1) / np.maximum(found, 1)[:, None]
         best = means.argmax(axis=1)
         names = [self.languages[k] if n else UNDETERMINED for k, n in zip(best, found, strict=True)]
-        return names, np.clip(np.where(found > 0, means[np.arange(len(best)), best], 0.0), 0.0, 1.0)
+        sure = np.bincount(text[at], labels.max(axis=1).astype(np.float64), len(texts)) / np.maximum(found, 1)
+        return names, np.clip(np.where(found > 0, means[np.arange(len(best)), best], 0.0), 0.0, 1.0), sure
 
 
 def fit_field(texts: list[str], labels: list[str], passes: int = 30, lexicon_words: int = 200) -> LanguageField:
@@ -200,10 +201,10 @@ def train_language_field(labelled: DataFrame, texts_each: int = 80, longest: int
 
 
 def language(text: Column, field: LanguageField | None) -> Column:
-    """Struct (lang, score) of a text: ``und`` and 0 without a letter, for a null text, or without a trained field."""
-    kind = "struct<lang:string,score:double>"
+    """Struct (lang, score, sure) of a text, see ``predict``: ``und`` and 0 without a letter, for a null text, or without a trained field."""
+    kind = "struct<lang:string,score:double,sure:double>"
     if field is None:
-        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("sure"))
     parts = (field.languages, field.lexicons, field.weights, field.transitions)
 
     @F.pandas_udf(kind)
@@ -211,7 +212,8 @@ def language(text: Column, field: LanguageField | None) -> Column:
         own = LanguageField(*parts)
         for batch in batches:
             found = [own.predict(run) for run in portions(batch.tolist())]
-            yield pd.DataFrame({"lang": [k for names, _ in found for k in names], "score": np.concatenate([np.zeros(0), *(s for _, s in found)])})
+            yield pd.DataFrame({"lang": [k for names, _, _ in found for k in names],
+                                **{c: np.concatenate([np.zeros(0), *(f[i] for f in found)]) for i, c in ((1, "score"), (2, "sure"))}})
 
     return predict(F.coalesce(text, F.lit("")))
 
@@ -227,11 +229,16 @@ def identify_languages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return said.select(key, "held_out", F.col("said.lang").alias("lang_pred"), "said.score")
 
 
-def keep_identified(docs: DataFrame, key: str = "doc_id", least_score: float = 0.3) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, whose words are mostly of one known language."""
+def keep_identified(docs: DataFrame, key: str = "doc_id", least_sure: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, whose words are of known languages.
+
+    Words of an unknown language waver between the known ones, so a text must be sure of its words on average:
+    ``least_sure`` of the way from chance (1 / number of languages) to certainty.  A text that switches between known
+    languages stays.  With one known language nothing can be told apart and all texts with a letter stay.
+    """
     field = train_language_field(docs.where(~held_out(F.col(key))).select("text", "lang"))
-    said = free_name(docs, "said")
-    return docs.withColumn(said, language(F.col("text"), field)).where(F.col(f"{said}.score") >= least_score).drop(said)
+    said, chance = free_name(docs, "said"), 1 / len(field.languages) if field else 1.0
+    return docs.withColumn(said, language(F.col("text"), field)).where(F.col(f"{said}.sure") >= chance + least_sure * (1 - chance)).drop(said)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
