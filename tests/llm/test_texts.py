@@ -99,7 +99,7 @@ def test_texts_of_unknown_languages_are_dropped(spark):
 def test_texts_with_letters_stay_if_languages_cannot_be_told_apart(spark):
     rows = [(i, t) for i, t in enumerate(["some words", "é", "123 !", "", None, "more words here"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for lang in ("en",):
+    for lang in (None, "en"):
         kept = keep_identified(docs.withColumn("lang", F.lit(lang).cast("string")))
         assert {r["doc_id"] for r in kept.collect()} == {0, 1, 5}
 

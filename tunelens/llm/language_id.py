@@ -234,10 +234,13 @@ def keep_identified(docs: DataFrame, key: str = "doc_id", least_sure: float = 0.
 
     Words of an unknown language waver between the known ones, so a text must be sure of its words on average:
     ``least_sure`` of the way from chance (1 / number of languages) to certainty.  A text that switches between known
-    languages stays.  With one known language nothing can be told apart and all texts with a letter stay.
+    languages stays.  With one known language, or none for want of labels, nothing can be told apart and all texts
+    with a letter stay.
     """
     field = train_language_field(docs.where(~held_out(F.col(key))).select("text", "lang"))
-    said, chance = free_name(docs, "said"), 1 / len(field.languages) if field else 1.0
+    if field is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    said, chance = free_name(docs, "said"), 1 / len(field.languages)
     return docs.withColumn(said, language(F.col("text"), field)).where(F.col(f"{said}.sure") >= chance + least_sure * (1 - chance)).drop(said)
 
 
