@@ -60,6 +60,16 @@ def test_one_document_of_each_group_stays(spark):
     assert join_similar(docs.limit(0)).count() == 0
 
 
+def test_a_text_without_a_key_links_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    middle = [f"a{i}" for i in range(4)] + words[4:]
+    last = middle[:54] + [f"b{i}" for i in range(6)]  # similar to the middle text only
+    rows = [(4, words), (None, middle), (None, middle), (9, last), (None, [f"c{i}" for i in range(60)])]
+    docs = spark.createDataFrame([(i, " ".join(t), 0, "x", "y") for i, t in rows], SCHEMA)
+    got = join_similar(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 4), (0, 4), (4, 4), (9, 4)]
+
+
 def test_long_path_is_one_component(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -44,15 +44,15 @@ def fingerprint(grams: np.ndarray) -> int:
 
 
 def set_table(docs: DataFrame, width: int) -> DataFrame:
-    """(key, n, fp) of each row (key, text): size and fingerprint of its n-gram set."""
+    """(key, unkeyed, n, fp) of each row (key, unkeyed, text): size and fingerprint of its n-gram set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for run in portions(batch.column(1).to_pylist()) for s in shingle_sets(run, width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([fingerprint(s) for s in sets], pa.int64())], names=["key", "n", "fp"])
+            sets = [s for run in portions(batch.column(2).to_pylist()) for s in shingle_sets(run, width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([fingerprint(s) for s in sets], pa.int64())], names=["key", "unkeyed", "n", "fp"])
 
-    return docs.mapInArrow(build, f"key {docs.schema['key'].dataType.simpleString()}, n long, fp long")
+    return docs.mapInArrow(build, f"key {docs.schema['key'].dataType.simpleString()}, unkeyed long, n long, fp long")
 
 
 def shared_counts(docs: DataFrame, width: int, buckets: int) -> DataFrame:
@@ -247,22 +247,28 @@ def join_similar(docs: DataFrame, key: str = "doc_id", width: int = 5, percent:
 
     N-grams are compared as 64-bit hashes.
     """
-    docs = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    # a row without a key is found again by the hash of its text
+    docs = docs.select(F.col(key).alias("key"), F.when(F.col(key).isNull(), F.xxhash64(text)).alias("unkeyed"), text.alias("text"))
     members = freeze(set_table(docs, width), "shingle-sets")
-    classes = members.where("n > 0").groupBy("fp", "n").agg(F.min("key").alias("key"))
+    classes = members.where("n > 0").groupBy("fp", "n").agg(F.min("key").alias("key"), F.min("unkeyed").alias("unkeyed"))
     total = classes.agg(F.sum("n")).first()[0] or 0
     shared = shared_counts(docs, width, 1 + total // GRAMS_TOGETHER)
-    matched = classes.join(shared, "fp").where(100 * F.col("shared") >= percent * F.col("n")).select("key", "fp")
+    matched = classes.join(shared, "fp").where(100 * F.col("shared") >= percent * F.col("n")).select(
+        "fp", F.col("key").alias("first"), F.when(F.col("key").isNull(), F.col("unkeyed")).alias("first_unkeyed"))
+    same = F.col("key").eqNullSafe(F.col("first")) & F.col("unkeyed").eqNullSafe(F.col("first_unkeyed"))
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            fps = batch.column(0).to_pylist()
-            sets = [s for run in portions(batch.column(1).to_pylist()) for s in shingle_sets(run, width)]
-            rows = [(fp, len(s), s.view(np.int64)) for fp, s in zip(fps, sets, strict=True) if fp == fingerprint(s)]
+            texts = [x for x in dict.fromkeys(zip(*(c.to_pylist() for c in batch.columns), strict=True)) if x[0] not in seen]
+            sets = [s for run in portions([t for _, t in texts]) for s in shingle_sets(run, width)]
+            rows = [*{fp: (fp, len(s), s.view(np.int64)) for (fp, _), s in zip(texts, sets, strict=True) if fp == fingerprint(s)}.values()]
+            seen.update(fp for fp, _, _ in rows)
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=["fp", "n", "grams"])
 
-    sets = freeze(docs.join(matched, "key").select("fp", "text").mapInArrow(grams_of, "fp long, n long, grams array<long>"), "open-sets")
+    sets = freeze(docs.join(matched, same).select("fp", "text").mapInArrow(grams_of, "fp long, n long, grams array<long>"), "open-sets")
     links = freeze(verify(leader_pairs(sets), sets, percent), "links")
     left = freeze(open_sets(sets, connected_components(links), percent), "open-sets")
     found = connected_components(links.unionAll(links_between_components(left, percent)))
