@@ -229,19 +229,20 @@ def identify_languages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return said.select(key, "held_out", F.col("said.lang").alias("lang_pred"), "said.score")
 
 
-def keep_identified(docs: DataFrame, key: str = "doc_id", least_sure: float = 0.8) -> DataFrame:
+def keep_identified(docs: DataFrame, key: str = "doc_id", least_sure: float = 0.8, least_score: float = 0.6) -> DataFrame:
     """The rows of ``docs``, columns unchanged, whose words are of known languages.
 
     Words of an unknown language waver between the known ones, so a text must be sure of its words on average:
     ``least_sure`` of the way from chance (1 / number of languages) to certainty.  A text that switches between known
-    languages stays.  With one known language, or none for want of labels, nothing can be told apart and all texts
+    languages stays.  ``least_score`` of that way is enough if the words agree on one language.  With one known language, or none for want of labels, nothing can be told apart and all texts
     with a letter stay.
     """
     field = train_language_field(docs.where(~held_out(F.col(key))).select("text", "lang"))
     if field is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     said, chance = free_name(docs, "said"), 1 / len(field.languages)
-    return docs.withColumn(said, language(F.col("text"), field)).where(F.col(f"{said}.sure") >= chance + least_sure * (1 - chance)).drop(said)
+    return docs.withColumn(said, language(F.col("text"), field)).where(
+        (F.col(f"{said}.sure") >= chance + least_sure * (1 - chance)) | (F.col(f"{said}.score") >= chance + least_score * (1 - chance))).drop(said)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
