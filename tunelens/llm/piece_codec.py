@@ -46,6 +46,13 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
+def units_of(model: PieceModel) -> re.Pattern[str] | None:
+    """Pattern of the stretches that a model encodes each on its own; None where only whole texts will do."""
+    plain = not (model.unigram or model.charsmap or model.remove_extra_blanks)
+    spans = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in model.pieces)
+    return re.compile("\n| *[^ \n]+| +") if plain and not spans else None
+
+
 class PieceCodec:
     """Encodes and decodes as the model's own library does."""
 
@@ -54,10 +61,9 @@ class PieceCodec:
         self.tokenizer = build_tokenizer(self.model)
         self.own = sentencepiece.SentencePieceProcessor(model_file=path)
         self.prefix = " " if self.model.dummy_prefix else ""
-        plain = not (self.model.unigram or self.model.charsmap or self.model.remove_extra_blanks)
-        spans = any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.model.pieces)
-        self.by_word = plain and not spans
-        self.encoder = UnitEncoder(self.tokenizer, re.compile("\n| *[^ \n]+| +" if self.by_word else "(?s).+"), expected=self._by_own_library)
+        units = units_of(self.model)
+        self.by_word = units is not None
+        self.encoder = UnitEncoder(self.tokenizer, units or re.compile("(?s).+"), expected=self._by_own_library)
         # what a model puts before a line feed does not depend on what follows it
         self.lead = "\n" if self.by_word else ""
         self.n_lead = len(self.own.encode(self.lead)) if self.lead else 0

@@ -60,14 +60,18 @@ def latin_encoder(model: models.Model) -> Callable[[str], list[int] | None]:
 
 
 @lru_cache(maxsize=2)
-def encoder_for(path: str) -> UnitEncoder:
-    """Encoder of a tokenizer file; only byte-level ones with the usual split pattern are cut into words."""
+def encoder_for(path: str, special: bool = True) -> UnitEncoder:
+    """Encoder of a tokenizer file; only byte-level ones with the usual split pattern are cut into words.
+
+    Without ``special``, strings of special tokens inside texts are plain text.
+    """
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
     settings = json.loads(tokenizer.to_str())
     before = settings["pre_tokenizer"] or {}
     by_word = before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not settings["normalizer"]
     units = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+" if by_word else r"(?s).+"
-    return UnitEncoder(tokenizer, re.compile(units), [t["content"] for t in settings["added_tokens"]],
+    return UnitEncoder(tokenizer, re.compile(units), [t["content"] for t in settings["added_tokens"] if special or not t["special"]],
                        quick=latin_encoder(tokenizer.model) if by_word else None)
 
 
