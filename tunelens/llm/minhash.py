@@ -8,8 +8,8 @@
    only, so there are no more pairs than members.  The member that meets most others in its buckets leads.  A pair
    links if the whole sets are similar enough.
 4. Buckets that still hold several components are settled exactly.  Two similar sets share one of their rarest n-grams,
-   so those name new, much smaller buckets for the sets that are left.  Members lead there in turn, a few more each time, and are
-   compared with other components, until no bucket holds two components that could still be joined.
+   so those name new, much smaller buckets for the sets that are left.  After another star, all members of different
+   components are candidates, unless a short sketch of their sets proves that they differ too much.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ from tunelens.session import freeze
 
 #: Bands of a signature and values in each.  A pair of similarity 0.85 misses all bands once in two million cases.
 BANDS, ROWS = 25, 5
-#: Members of a leader that one task compares with it.
+#: Members of a bucket or of a leader that one task compares with others.
 COMPARED = 1000
-#: How many times more leaders a bucket gets in each round.
-MORE_LEADERS = 8
+#: Bits of the sketch of a set.
+SKETCH = 512
 
 
 def signatures(sets: list[np.ndarray], bins: int = BANDS * ROWS) -> np.ndarray:
@@ -89,16 +89,25 @@ def signed_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
-    """(bucket, fp, n, met) of the sets that share a bucket with another; ``met`` adds up the members of all buckets of the set."""
-    held = signed.select("fp", "n", F.explode("buckets").alias("bucket"))
+    """(bucket, fp, met) of the sets that share a bucket with another; ``met`` adds up the members of all buckets of the set."""
+    held = signed.select("fp", F.explode("buckets").alias("bucket"))
     several = held.groupBy("bucket").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high").select("bucket")
     held = freeze(held.join(several, "bucket").distinct(), "buckets")
     met = held.join(held.groupBy("bucket").count(), "bucket").groupBy("fp").agg(F.sum("count").alias("met"))
     return freeze(held.join(met, "fp"), "buckets")
 
 
+def sketch(grams: np.ndarray) -> list[int]:
+    """Bits of a set, each telling whether an odd number of its n-grams fall on it.
+
+    Where the sketches of two sets differ, so do the sets: they never differ in more bits than in n-grams.
+    """
+    odd = np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def sets_of(docs: DataFrame, signed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(fp, n, grams) of the ``wanted`` sets (fp), from the text of one row of each."""
+    """(fp, n, sketch, grams) of the ``wanted`` sets (fp), from the text of one row of each."""
     one = signed.join(wanted, "fp", "left_semi").groupBy("fp").agg(F.min(F.struct("text_hash", "key")).alias("row")).select("row.*")
     texts = docs.join(one, (docs["text_hash"] == one["text_hash"]) & docs["key"].eqNullSafe(one["key"]), "left_semi").select("text")
 
@@ -107,55 +116,61 @@ def sets_of(docs: DataFrame, signed: DataFrame, wanted: DataFrame, width: int) -
             for run in portions(batch.column(0).to_pylist()):
                 sets = shingle_sets(run, width)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([fingerprint(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["fp", "n", "grams"])
+                    pa.array([fingerprint(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(sketch, sets), pa.list_(pa.int64())),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["fp", "n", "sketch", "grams"])
 
     # rows that repeat key and text give their set several times
-    return texts.mapInArrow(build, "fp long, n long, grams array<long>").dropDuplicates(["fp"])
+    return texts.mapInArrow(build, "fp long, n long, sketch array<long>, grams array<long>").dropDuplicates(["fp"])
+
+
+def join_in_parts(members: DataFrame, leaders: DataFrame, key: str) -> DataFrame:
+    """Join on ``key``; where it has many members, those are dealt over several tasks and its leaders go to each."""
+    parts = members.groupBy(key).agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
+    members = members.join(parts, key).withColumn("part", F.pmod(F.xxhash64("fp"), "parts")).drop("parts")
+    leaders = leaders.join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    return members.join(leaders, [key, "part"])
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough; the set of a leader ``a`` of many goes to several tasks."""
-    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(1 << 20)))
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
-    leaders = parts.join(sets, parts["a"] == sets["fp"]).select(
-        "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    members = dealt.join(parts, "a").select("a", "b", (F.col("part") % F.col("parts")).alias("part"))
-    members = members.join(sets, members["b"] == sets["fp"]).select("a", "b", "part", "n", "grams")
+    """The pairs (a, b) of a leader and a member whose whole sets are similar enough."""
+    leaders = pairs.select("a").distinct().join(sets, F.col("a") == F.col("fp")).select("a", F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
+    members = pairs.join(sets, F.col("b") == F.col("fp")).select("a", "fp", "n", "grams")
     common = F.size(F.array_intersect("grams", "grams_a"))
-    return (members.join(leaders, ["a", "part"]).where(percent * F.greatest("n", "n_a") <= 100 * F.least("n", "n_a"))
-            .where(100 * common >= percent * (F.col("n") + F.col("n_a") - common)).select("a", "b"))
+    return (join_in_parts(members, leaders, "a")
+            .where(100 * common >= percent * (F.col("n") + F.col("n_a") - common)).select("a", F.col("fp").alias("b")))
 
 
-def several_components(held: DataFrame) -> DataFrame:
-    """The rows of ``held`` (bucket, component, ...) whose bucket has more than one component."""
+def still_apart(held: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``held`` (bucket, fp, met), with ``component``, in buckets of several components."""
+    held = held.select("bucket", "fp", "met").join(found, held["fp"] == found["node"], "left")
+    held = held.select("bucket", "fp", "met", F.coalesce("component", "fp").alias("component"))
     mixed = held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     return freeze(held.join(mixed.select("bucket"), "bucket"), "buckets")
 
 
-def compare_with_leaders(held: DataFrame, sets: DataFrame, found: DataFrame | None, leaders: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compare ``leaders`` members of each bucket of ``held`` (bucket, fp, met, n, most, component) with members of other components.
+def compare_members(held: DataFrame, sets: DataFrame, found: DataFrame | None, percent: int, star: bool) -> DataFrame:
+    """Compare members of the buckets ``held`` (bucket, fp, met, component): all with one leader (``star``), or with each other.
 
-    ``n`` is the size of a set, and ``most`` the largest size that a set similar to it can have.
-    Returns all components (node, component) known by then, and what is left of ``held``: members that have not led, in buckets
-    of several components.
+    Returns all components (node, component) known by then.
     """
-    first = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "fp"))
-    leading = freeze(held.withColumn("place", first).where(F.col("place") <= leaders)
-                     .select("bucket", F.col("fp").alias("a"), F.col("component").alias("own"), F.col("n").alias("n_a"), F.col("most").alias("most_a")), "leaders")
-    able = (held["bucket"] == leading["bucket"]) & (F.col("component") != F.col("own")) & (F.col("n") <= F.col("most_a")) & (F.col("n_a") <= F.col("most"))
-    pairs = held.join(leading, able).select("a", F.col("fp").alias("b")).distinct()
-    links = similar_pairs(freeze(pairs, "pairs"), sets, percent)
+    held = held.join(sets.select("fp", "n", "sketch"), "fp")
+    leading = held
+    if star:
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "fp"))
+        leading = held.withColumn("place", place).where("place = 1")
+    leading = leading.select("bucket", F.col("fp").alias("a"), F.col("component").alias("own"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    apart = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_a", F.lit(i)))) for i in range(SKETCH // 64)), F.lit(0))
+    apart = F.greatest(apart, F.abs(F.col("n") - F.col("n_a")))
+    pairs = join_in_parts(held, leading, "bucket").where(F.col("component") != F.col("own")).where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("n_a")))
+    pairs = pairs.select("a", F.col("fp").alias("b")) if star else pairs.where("a < fp").select("a", F.col("fp").alias("b"))
+    links = similar_pairs(freeze(pairs.distinct(), "pairs"), sets, percent)
     if found is not None:
         links = links.unionAll(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    found = freeze(connected_components(links), "components")
-    left = held.join(leading.select("bucket", F.col("a").alias("fp")), ["bucket", "fp"], "left_anti").drop("component")
-    left = left.join(found, left["fp"] == found["node"], "left").select("bucket", "fp", "met", "n", "most", F.coalesce("component", "fp").alias("component"))
-    return found, several_components(left)
+    return freeze(connected_components(links), "components")
 
 
 def rarest_shared(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(bucket, fp, met, n, most, component) of the sets in ``left``, in a bucket for each n-gram of which similar sets share at least one.
+    """(bucket, fp, met, component) of the sets in ``left``, in a bucket for each n-gram of which similar sets share at least one.
 
     N-grams that no other component holds come first in the order, then rare ones.  Of similar sets, ``percent`` of the n-grams
     are shared, so one of the first few is; a set whose first ones nobody shares has no partner.
@@ -165,19 +180,15 @@ def rarest_shared(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = grams.join(across, "gram").groupBy("fp", "met", "component", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("shared"))
     first = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - (F.col("n") - F.size("shared"))
     shared = shared.withColumn("first", first.cast("int")).where("first > 0")
-    most = F.floor(F.size("shared") * (100 + percent) / percent).cast("long") - F.col("n")
-    return several_components(shared.select(F.explode(F.slice("shared", 1, F.col("first"))["gram"]).alias("bucket"), "fp", "met", "n", most.alias("most"), "component"))
+    return freeze(shared.select(F.explode(F.slice("shared", 1, F.col("first"))["gram"]).alias("bucket"), "fp", "met", "component"), "buckets")
 
 
 def star_components(held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the sets in ``held`` (bucket, fp, met, n) that similar ones join."""
-    held = held.withColumns({"most": F.floor(100 * F.col("n") / percent), "component": F.col("fp")})
-    found, left = compare_with_leaders(held, sets, None, 1, percent)
-    left, leaders = rarest_shared(left, sets, percent), 1
-    while not left.isEmpty():
-        found, left = compare_with_leaders(left, sets, found, leaders, percent)
-        leaders *= MORE_LEADERS
-    return found
+    """(node, component) of the sets in ``held`` (bucket, fp, met) that similar ones join."""
+    found = compare_members(held.withColumn("component", F.col("fp")), sets, None, percent, star=True)
+    held = rarest_shared(still_apart(held, found), sets, percent)
+    found = compare_members(held, sets, found, percent, star=True)
+    return compare_members(still_apart(held, found), sets, found, percent, star=False)
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", width: int = 3, percent: int = 85) -> DataFrame:
