@@ -36,8 +36,7 @@ def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", *groups, "_first",
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-    # one row per partition and group: bounded by the partition count, safe to broadcast
-    return (tagged.join(F.broadcast(offsets), ["_pid", *groups])
+    return (tagged.join(offsets, ["_pid", *groups])
             .select(*groups, key, F.col(count_name).cast("long").alias(count_name),
                     (F.col("_off") + F.col("_mono") - F.col("_first")).cast("int").alias(idx_name)))
 
