@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from tunelens.ml.recommender import fit_als, rank_recommendations, recommend_with_ties
+from tunelens.ml.recommender import fit_als, rank_recommendations, recommend_unseen, recommend_with_ties
 from tunelens.session import reuse
 from tunelens.sources.sidecar import sidecar_schema_table
 from tunelens.sources.text import read_with_header, write_delimited
@@ -20,7 +20,8 @@ def test_tied_items_are_listed_by_id(spark):
     for r in rank_recommendations(recommend_with_ties(model, 40), "user_idx", "song_idx", 40).collect():
         full.setdefault(r["user_idx"], []).append((-r["score"], r["song_idx"]))
     for seen in (None, ratings.where("song_idx < 16")):
-        got = rank_recommendations(recommend_with_ties(model, 5, exclude=seen), "user_idx", "song_idx", 5)
+        best = recommend_with_ties(model, 5) if seen is None else recommend_unseen(model, 5, seen)
+        got = rank_recommendations(best, "user_idx", "song_idx", 5)
         lists = {}
         for r in got.orderBy("user_idx", "rank").collect():
             lists.setdefault(r["user_idx"], []).append(r["song_idx"])

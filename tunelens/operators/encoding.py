@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.operators.aggregates import approx_quantiles, exact_quantiles
@@ -15,17 +17,25 @@ def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str
     ties by key ascending.  Null keys are left out.  With ``group``, each group
     value gets its own 0-based numbering (and the group column is kept).
 
-    Built without one global window: the (group, key, rows) table is
+    """
+    groups = [group] if group else []
+    counts = (df.where(F.col(key).isNotNull())
+              .groupBy(*groups, key).agg(F.count(F.lit(1)).cast("long").alias(count_name)))
+    numbered = number_rows(counts, [F.col(count_name).desc(), F.col(key).asc()], idx_name, groups)
+    return numbered.select(*groups, key, count_name, idx_name)
+
+
+def number_rows(rows: DataFrame, order: list[Column], idx_name: str = "idx", groups: Sequence[str] = ()) -> DataFrame:
+    """``rows`` numbered from 0 in ``order``, within each of ``groups``; ``order`` must not leave ties.
+
+    Built without one global window: the table is
     range-partitioned in index order and sorted within partitions, each row
     takes its position from a monotonically increasing id, and one small table
     of (partition, group) sizes gives the offsets.  The tagged table is written
     once so every use sees the same rows.
     """
-    groups = [group] if group else []
-    counts = (df.where(F.col(key).isNotNull())
-              .groupBy(*groups, key).agg(F.count(F.lit(1)).alias(count_name)))
-    order = [*[F.col(g).asc() for g in groups], F.col(count_name).desc(), F.col(key).asc()]
-    tagged = (counts.repartitionByRange(*order)
+    columns, order = rows.columns, [*[F.col(g).asc() for g in groups], *order]
+    tagged = (rows.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
@@ -37,8 +47,7 @@ def dense_index(df: DataFrame, key: str, count_name: str = "rows", idx_name: str
     offsets = sizes.select("_pid", *groups, "_first",
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
     return (tagged.join(offsets, ["_pid", *groups])
-            .select(*groups, key, F.col(count_name).cast("long").alias(count_name),
-                    (F.col("_off") + F.col("_mono") - F.col("_first")).cast("int").alias(idx_name)))
+            .select(*columns, (F.col("_off") + F.col("_mono") - F.col("_first")).cast("int").alias(idx_name)))
 
 
 def index_ids(df: DataFrame, cols: dict[str, str]) -> DataFrame:
