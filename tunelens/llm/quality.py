@@ -90,7 +90,7 @@ def common_lines(lines: DataFrame, docs: DataFrame, share: float, least: int) ->
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", host: str = "source", share: float = 0.05,
                   least: int = 2, least_left: int = LEAST_WORDS) -> DataFrame:
-    """One row per document with its statistics, ``n_removed_words`` and the verdict ``kept``.
+    """One row per document with its statistics, the verdict ``kept`` and ``n_removed_words``.
 
     A document is rejected if its base statistics fail, or if fewer than
     ``least_left`` words are left once lines common to its host are removed.
@@ -110,7 +110,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", host: str = "source", sh
     cut = F.coalesce("cut", F.lit(0))
     return judged.select(
         F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        cut.alias("n_removed_words"), (~F.col("base_failed") & ((cut == 0) | (F.col("n_words") - cut >= least_left))).alias("kept"))
+        (~F.col("base_failed") & ((cut == 0) | (F.col("n_words") - cut >= least_left))).alias("kept"), cut.alias("n_removed_words"))
 
 
 def keep_good(docs: DataFrame, key: str = "doc_id", **limits) -> DataFrame:
