@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Job name -> function of (spark, data_dir) returning the result."""
-    from tunelens.plans import activity, audio, classify, deliveries, inventory, labels, recommend, reports
+    from tunelens.plans import activity, audio, classify, companions, deliveries, inventory, labels, recommend, reports
 
     table: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (reports, deliveries, activity, inventory, labels, audio, classify, recommend):
+    for module in (reports, deliveries, activity, inventory, labels, audio, classify, companions, recommend):
         for name in getattr(module, "JOBS", ()):
             table[name] = getattr(module, name)
     return table
