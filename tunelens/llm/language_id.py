@@ -27,7 +27,9 @@ from tunelens.llm.token_counts import portions
 
 UNDETERMINED = "und"
 #: Hashed features, words labelled in one chain, and words whose scores a worker remembers.
-BUCKETS, LONGEST_CHAIN, REMEMBERED = 1 << 15, 64, 500_000
+BUCKETS, LONGEST_CHAIN, REMEMBERED = 1 << 15, 64, 300_000
+#: Characters of text handled at once; idle workers keep what the largest such run needed.
+AT_ONCE = 500_000
 _WORD = re.compile(r"[^\W\d_]+|\n")
 
 
@@ -211,7 +213,7 @@ def language(text: Column, field: LanguageField | None) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = LanguageField(*parts)
         for batch in batches:
-            found = [own.predict(run) for run in portions(batch.tolist())]
+            found = [own.predict(run) for run in portions(batch.tolist(), AT_ONCE)]
             yield pd.DataFrame({"lang": [k for names, _, _ in found for k in names],
                                 **{c: np.concatenate([np.zeros(0), *(f[i] for f in found)]) for i, c in ((1, "score"), (2, "sure"))}})
 

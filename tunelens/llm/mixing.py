@@ -126,13 +126,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "d
                     (F.col("rank") % block_docs).alias("place")))
 
 
-def in_mixed_order(docs: DataFrame, key: str = "doc_id", source: str = "source", **options) -> DataFrame:
-    """All rows of ``docs``, columns unchanged, range-partitioned and sorted into the mixed order."""
-    names = [free_name(docs, n) for n in ("mix_key", "mix_source", "mix_slot", "mix_place")]
+def with_places(docs: DataFrame, key: str = "doc_id", source: str = "source", slot: str = "slot", place: str = "place", **options) -> DataFrame:
+    """All rows of ``docs`` with their ``slot`` and ``place`` in the mix; both depend on the rows alone, not on how they are dealt."""
+    names = [free_name(docs, n) for n in ("mix_key", "mix_source")]
     places = mix_sources(docs, key=key, source=source, **options).select(
-        *(F.col(c).alias(n) for c, n in zip((key, source, "slot", "place"), names, strict=True)))
+        F.col(key).alias(names[0]), F.col(source).alias(names[1]), F.col("slot").alias(slot), F.col("place").alias(place))
     same = docs[key].eqNullSafe(places[names[0]]) & (F.coalesce(docs[source].cast("string"), F.lit("")) == places[names[1]])
-    return docs.join(places, same).repartitionByRange(names[2]).sortWithinPartitions(*names[2:]).drop(*names)
+    return docs.join(places, same).drop(*names)
+
+
+def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
+    """All rows of ``docs``, columns unchanged, range-partitioned and sorted into the mixed order."""
+    slot, place = free_name(docs, "mix_slot"), free_name(docs, "mix_place")
+    placed = with_places(docs, slot=slot, place=place, **options)
+    return placed.repartitionByRange(slot, place).sortWithinPartitions(slot, place).drop(slot, place)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

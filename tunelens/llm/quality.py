@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelens.llm.common import BLANK_CLASS, BLANKS, free_name, let, read_columns, remove_all
+from tunelens.session import freeze
 
 SYMBOLS = "#*$%&|<>"
 #: Words in a window that must not repeat, and the least words of a document.
@@ -66,58 +67,66 @@ def text_statistics(text: Column) -> Column:
     return let(counts, report)
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """Distinct lines of each text: (key, host, text_hash, line, n_words), n_words over all its repeats.
+def hashed_lines(text: Column) -> Column:
+    """Array of structs (line, n_words): the lines of a text that hold a word.
 
-    Lines are hashed after lower-casing and folding blanks; lines without a word are left out.
+    Lines are hashed after lower-casing and folding blanks.
     """
-    folded = F.split(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[\x20\x09\x0B-\x0D]+", " "), "\n")
-    counted = F.transform(F.filter(F.transform(folded, lambda x: F.trim(x)), lambda x: x != ""), lambda x: F.struct(
+    folded = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09\x0B-\x0D]+", " "), "\n")
+    return F.transform(F.filter(F.transform(folded, lambda x: F.trim(x)), lambda x: x != ""), lambda x: F.struct(
         F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).cast("long").alias("n_words")))
-    return docs.select("key", "host", F.xxhash64("text").alias("text_hash"), F.explode(counted).alias("l")).select(
-        "key", "host", "text_hash", "l.line", "l.n_words")
 
 
-def common_lines(lines: DataFrame, docs: DataFrame, share: float, least: int) -> DataFrame:
-    """(host, line) of lines in over ``share`` of a host's distinct texts, and in more than ``least`` of them.
+def host_name(host: str) -> Column:
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
 
-    Identical copies count as one document, so that a text is not boilerplate for being copied.
+
+def words_in_common_lines(measured: DataFrame, share: float, least: int) -> DataFrame:
+    """(host, text_hash, cut): how many words of a text lie in lines that are common at its host, where there are any.
+
+    A line is common if it is in over ``share`` of a host's distinct texts, and in more than ``least`` of them.  Identical
+    copies count as one document, so that a text is not boilerplate for being copied.
     """
-    texts = docs.groupBy("host").agg(F.countDistinct(F.xxhash64("text")).alias("texts"))
-    return (lines.groupBy("host", "line").agg(F.countDistinct("text_hash").alias("found")).where(F.col("found") > least)
-            .join(texts, "host").where(F.col("found") > share * F.col("texts")).select("host", "line"))
+    copies = measured.groupBy("host", "text_hash").agg(F.count("*").alias("copies"))
+    texts = copies.groupBy("host").agg(F.count("*").alias("texts"))
+    lines = measured.select("host", "text_hash", F.explode("lines").alias("l")).groupBy("host", "text_hash", "l.line").agg(F.sum("l.n_words").alias("words"))
+    common = (lines.groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") > least)
+              .join(texts, "host").where(F.col("found") > share * F.col("texts")).select("host", "line"))
+    return lines.join(common, ["host", "line"]).groupBy("host", "text_hash").agg(F.sum("words").alias("words")).join(
+        copies, ["host", "text_hash"]).select("host", "text_hash", (F.col("words") / F.col("copies")).cast("long").alias("cut"))
+
+
+def judged_rows(docs: DataFrame, key: str, host: str, share: float = 0.05, least: int = 2, least_left: int = LEAST_WORDS) -> DataFrame:
+    """What ``judge_quality`` returns, and the ``host`` and ``text_hash`` of each row.  Texts are read once."""
+    measured = freeze(docs.select(F.col(key).alias("key"), host_name(host).alias("host"), F.xxhash64("text").alias("text_hash"),
+                                  text_statistics(F.col("text")).alias("s"), hashed_lines(F.col("text")).alias("lines")), "measured-texts")
+    judged = measured.drop("lines").join(words_in_common_lines(measured, share, least), ["host", "text_hash"], "left")
+    cut = F.coalesce("cut", F.lit(0))
+    return judged.select("key", "host", "text_hash", "s.*", cut.alias("n_removed_words")).withColumn(
+        "kept", ~F.col("base_failed") & ((F.col("n_removed_words") == 0) | (F.col("n_words") - F.col("n_removed_words") >= least_left)))
 
 
-def judge_quality(docs: DataFrame, key: str = "doc_id", host: str = "source", share: float = 0.05,
-                  least: int = 2, least_left: int = LEAST_WORDS) -> DataFrame:
+def judge_quality(docs: DataFrame, key: str = "doc_id", host: str = "source", **limits) -> DataFrame:
     """One row per document with its statistics, the verdict ``kept`` and ``n_removed_words``.
 
     A document is rejected if its base statistics fail, or if fewer than
     ``least_left`` words are left once lines common to its host are removed.
-    The share decides for small and large hosts alike; ``least`` only keeps a
+    The ``share`` of texts with a line decides for small and large hosts alike; ``least`` only keeps a
     text and its edited copy from making each other's lines common.
-    Null keys and hosts are values like any other.  Rows that share a key keep
-    their own statistics, and words removed from any of them count for each.  Null, empty and blank
-    texts have no words and are rejected.  An empty table gives an empty result.
+    Null keys and hosts are values like any other, and rows that share a key are judged each by its own text.
+    Null, empty and blank texts have no words and are rejected.  An empty table gives an empty result.
     Other columns are ignored.
     """
-    named = docs.select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
-    lines = line_table(named)
-    removed = (lines.join(common_lines(lines, named, share, least), ["host", "line"])
-               .groupBy(F.col("key").alias("cut_key")).agg(F.sum("n_words").alias("cut")))
-    judged = named.select("key", text_statistics(F.col("text")).alias("s")).select("key", "s.*")
-    judged = judged.join(removed, judged["key"].eqNullSafe(removed["cut_key"]), "left")
-    cut = F.coalesce("cut", F.lit(0))
-    return judged.select(
-        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ((cut == 0) | (F.col("n_words") - cut >= least_left))).alias("kept"), cut.alias("n_removed_words"))
+    return judged_rows(docs, key, host, **limits).select(
+        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_removed_words")
 
 
-def keep_good(docs: DataFrame, key: str = "doc_id", **limits) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns unchanged."""
-    name = free_name(docs, "rejected_key")
-    bad = judge_quality(docs, key, **limits).where("not kept").select(F.col(key).alias(name)).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(bad[name]), "left_anti")
+def keep_good(docs: DataFrame, key: str = "doc_id", host: str = "source", **limits) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns unchanged; each row is judged, not its key."""
+    bad = judged_rows(docs, key, host, **limits).where("not kept").select(F.col("host").alias("bad_host"), F.col("text_hash").alias("bad_text")).distinct()
+    names = [free_name(docs, c) for c in bad.columns]
+    bad = bad.toDF(*names)
+    return docs.join(bad, (host_name(host) == bad[names[0]]) & (F.xxhash64("text") == bad[names[1]]), "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
