@@ -7,10 +7,11 @@ the rest in the order of the source mix, and the last turns them into token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelens.llm.common import tokenizer_file
 from tunelens.llm.language_id import keep_identified
-from tunelens.llm.mixing import in_mixed_order
+from tunelens.llm.mixing import in_mixed_order, with_places
 from tunelens.llm.ngram_join import keep_one_of_each
 from tunelens.llm.piece_codec import encode_pieces
 from tunelens.llm.quality import keep_good
@@ -38,8 +39,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with the checks of the encoding."""
-    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    """Token ids of every document, with the checks of the encoding and its place in the mix.
+
+    Files are not read back in the order in which they were written, so the order is kept as columns: reading by ``slot`` and
+    then ``place`` gives the mix.
+    """
+    placed = with_places(docs.select("doc_id", "source", "text")).select(F.struct("doc_id", "slot", "place").alias("document"), "text")
+    coded = encode_pieces(placed, tokenizer_file("piece_bpe_32k.model"), "document")
+    return coded.select("document.doc_id", *coded.columns[1:], "document.slot", "document.place")
 
 
 STAGES = [
