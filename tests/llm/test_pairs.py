@@ -3,12 +3,13 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tunelens.llm.components import connected_components
 from tunelens.llm.neighbours import nearest_neighbours
-from tunelens.llm.ngram_join import join_similar, keep_one_of_each
+from tunelens.llm.ngram_join import ORDERS, join_similar, keep_one_of_each, links_within
 
 SCHEMA = "doc_id long, text string, n int, grams string, component string"  # the last three clash with names used inside
 
@@ -50,6 +51,17 @@ def test_components_equal_brute_force_on_borderline_families(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got.collect()} == brute_components(rows)
 
 
+def test_close_copies_make_fewer_links_than_sets():
+    """A block of sets that are all similar to each other."""
+    grams = [np.append(np.arange(100), 1000 + i) for i in range(80)]
+    rows = pd.DataFrame({"fp": range(80), "n": 101, "component": range(80), "grams": grams, **{f"prefix_{s}": grams for s in ORDERS}})
+    links = links_within(rows, rows, 75)
+    reached = {0}
+    for _ in links:
+        reached |= {x for link in links if {*link} & reached for x in link}
+    assert len(links) == 79 and reached == {*range(80)}
+
+
 def test_one_document_of_each_group_stays(spark):
     long = family(3, 1, 50, 0)[0]
     rows = [(5, long), (2, long + " more"), (2, long + " more"), (9, "alone it stands in the table"), (None, "no key"), (7, None)]

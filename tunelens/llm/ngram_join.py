@@ -184,7 +184,10 @@ def open_sets(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
 
 
 def links_within(x: pd.DataFrame, y: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
-    """Links (a, b) from the sets of ``x`` to other components in ``y``, one for each set and component."""
+    """Links (a, b) from the sets of ``x`` to other components in ``y``.
+
+    Components are joined as links are found, so there are fewer links than components.
+    """
 
     def postings(column: str) -> tuple[np.ndarray, np.ndarray]:
         grams, owner = np.concatenate(y[column].tolist()), np.repeat(np.arange(len(y)), y[column].str.len())
@@ -199,9 +202,12 @@ def links_within(x: pd.DataFrame, y: pd.DataFrame, percent: int) -> list[tuple[i
         return np.bincount(index[1][at], minlength=len(y))
 
     prefixes, whole = [(f"prefix_{s}", postings(f"prefix_{s}")) for s in ORDERS], postings("grams")
-    n, component, fps, out = y["n"].to_numpy(), y["component"].to_numpy(), y["fp"].to_numpy(), []
+    n, component, fps, out, joined = y["n"].to_numpy(), y["component"].to_numpy(copy=True), y["fp"].to_numpy(), [], {}
     for row in x.to_dict("records"):
-        able = (component != row["component"]) & (percent * np.maximum(n, row["n"]) <= 100 * np.minimum(n, row["n"]))
+        own = row["component"]
+        while own in joined:
+            own = joined[own]
+        able = (component != own) & (percent * np.maximum(n, row["n"]) <= 100 * np.minimum(n, row["n"]))
         for name, index in prefixes:
             if able.any():
                 able &= holders(row[name], index) > 0
@@ -210,6 +216,8 @@ def links_within(x: pd.DataFrame, y: pd.DataFrame, percent: int) -> list[tuple[i
             found = np.flatnonzero(able & (100 * common >= percent * (n + row["n"] - common)))
             found = found[np.unique(component[found], return_index=True)[1]]
             out += [(row["fp"], int(fp)) for fp in fps[found]]
+            joined.update(dict.fromkeys(component[found].tolist(), own))
+            component[np.isin(component, component[found])] = own
     return out
 
 
