@@ -58,7 +58,7 @@ class UnitEncoder:
         right = [a == b for a, b in zip(found, wanted, strict=True)]
         found = wanted
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.right = np.concatenate([self.right, np.array(right, bool)])
 
