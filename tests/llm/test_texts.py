@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import struct
 import zlib
 
 import numpy as np
@@ -42,7 +43,33 @@ def test_piece_ids_equal_the_library_and_come_back(spark):
     own = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     rows = encode_pieces(table(spark), PIECES).collect()
     assert {r["doc_id"]: r["ids"] for r in rows} == {i: own.encode(t or "") for i, t in enumerate(texts())}
-    assert all(r["round_trip"] and r["n_tokens"] == len(r["ids"]) for r in rows)
+    assert all(r["round_trip"] and r["agrees"] and r["n_tokens"] == len(r["ids"]) for r in rows)
+    assert encode_pieces(table(spark).limit(0), PIECES).count() == 0
+
+
+def small_unigram_model(path):
+    """Write a model file with a few scored pieces and all bytes."""
+    def number(n):
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + number(n >> 7)
+
+    def field(tag, value):
+        return number(tag << 3 | 2) + number(len(value)) + value if isinstance(value, bytes) else number(tag << 3) + number(value)
+
+    words = {"▁": -2.0, "▁th": -3.1, "▁the": -3.5, "e": -2.5, "h": -4.25, "t": -3.0, "he": -3.9, "an": -3.3, "n": -3.7, "a": -2.9, "▁▁": -4.4, "\n": -5.1}
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256)), *((w, s, 1) for w, s in words.items())]
+    data = b"".join(field(1, field(1, p.encode()) + number(2 << 3 | 5) + struct.pack("<f", s) + field(3, k)) for p, s, k in pieces)
+    path.write_bytes(data + field(2, field(3, 1) + field(35, 1)) + field(3, field(3, 1) + field(4, 0)))
+    return str(path)
+
+
+def test_unigram_model_gives_the_library_ids(spark, tmp_path):
+    path = small_unigram_model(tmp_path / "small.model")
+    own = sentencepiece.SentencePieceProcessor(model_file=path)
+    draw = random.Random(5)
+    made = [None, "", " ", "the  an", "thé\n"] + ["".join(draw.choice(["the", "a", "n", " ", "  ", "h", "é", "\n", "x"]) for _ in range(draw.randint(1, 60))) for _ in range(80)]
+    rows = encode_pieces(spark.createDataFrame([*enumerate(made)], "doc_id long, text string"), path).collect()
+    assert {r["doc_id"]: r["ids"] for r in rows} == {i: own.encode(t or "") for i, t in enumerate(made)}
+    assert all(r["round_trip"] and r["agrees"] for r in rows)
 
 
 def test_token_files_hold_the_library_ids_in_key_order(spark):

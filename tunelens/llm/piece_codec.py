@@ -3,8 +3,7 @@
 The model file is parsed and rebuilt as a tokenizer: normaliser, the mark for
 spaces, merges (BPE) or scores (unigram), and byte fallback.  Batches of distinct
 words are encoded with the library's threads.  Each distinct word is also encoded
-by SentencePiece itself; where the two differ (merges of equal score, as in very long
-runs of spaces) its ids are taken, and the document says so.
+by SentencePiece itself, only to verify the ids: a document says whether both agree.
 """
 
 from __future__ import annotations
@@ -34,7 +33,8 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         core = models.Unigram([*zip(model.pieces, model.scores, strict=True)], unknown, model.byte_fallback)
     else:
         plain = {p: s for p, s, k in zip(model.pieces, model.scores, model.kinds, strict=True) if k not in (BYTE, CONTROL, UNKNOWN)}
-        splits = [(-score, ids[p[:i]], ids[p[i:]], p[:i], p[i:]) for p, score in plain.items() for i in range(1, len(p)) if p[:i] in plain and p[i:] in plain]
+        # merges of equal score go from left to right, so the one with the longest left part comes first
+        splits = [(-score, -i, p[:i], p[i:]) for p, score in plain.items() for i in range(1, len(p)) if p[:i] in plain and p[i:] in plain]
         core = models.BPE(ids, [(left, right) for *_, left, right in sorted(splits)], unk_token=model.pieces[unknown],
                           fuse_unk=True, byte_fallback=model.byte_fallback)
     tokenizer = Tokenizer(core)
@@ -88,9 +88,9 @@ def codec_for(path: str) -> PieceCodec:
 def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id") -> DataFrame:
     """(key, ids, n_tokens, agrees, round_trip) for each row with a ``text``.
 
-    ``agrees``: the rebuilt tokenizer gave SentencePiece's ids for every word; ``ids`` are SentencePiece's in any case.  ``round_trip``: decoding the ids gives
+    ``ids`` are the rebuilt tokenizer's; ``agrees``: SentencePiece gives the same for every word.  ``round_trip``: decoding the ids gives
     the text back, but that the model's mark for spaces comes back as a space.  A null or empty text has no
-    ids.  Each row is encoded on its own, so repeated rows and keys stay as they are.  Other columns are ignored.
+    ids, an empty table gives an empty result.  Each row is encoded on its own, so repeated rows and keys stay as they are.  Other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

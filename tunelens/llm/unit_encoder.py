@@ -30,8 +30,8 @@ class UnitEncoder:
 
     ``units`` must only cut where the tokenizer itself always cuts.  Texts that
     hold one of ``whole`` (strings the tokenizer looks for before it cuts) are
-    encoded in one piece.  ``expected`` may give the ids that units must have: where
-    the tokenizer differs, those are taken, and ``encode`` tells which texts are concerned.
+    encoded in one piece.  ``expected`` may give the ids that units should have:
+    ``encode`` tells in which texts the tokenizer gave others.
     ``quick`` may give the ids of a unit in a cheaper way, or None where it has none.
     """
 
@@ -56,7 +56,6 @@ class UnitEncoder:
         found = self._ids_of(new)
         wanted = self.expected(new) if self.expected else found
         right = [a == b for a, b in zip(found, wanted, strict=True)]
-        found = wanted
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
         self.sizes = np.concatenate([self.sizes, sizes])
