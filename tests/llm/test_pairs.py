@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelens.llm.components import connected_components
 from tunelens.llm.neighbours import nearest_neighbours
-from tunelens.llm.ngram_join import ORDERS, join_similar, keep_one_of_each, links_within
+from tunelens.llm.ngram_join import ORDERS, SHARED_FIRST, first_grams, join_similar, keep_one_of_each, links_within
 
 SCHEMA = "doc_id long, text string, n int, grams string, component string"  # the last three clash with names used inside
 
@@ -107,3 +107,15 @@ def test_nearest_neighbours_recall_and_exact_scores(spark, blocks):
         hits += len({r["vec_id"] for r in own} & set(np.lexsort((np.arange(600), far))[:10].tolist()))
     assert hits >= 0.9 * 60
     assert nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_similar_sets_share_enough_of_their_first_ngrams():
+    draw = np.random.default_rng(8)
+    for _ in range(3000):
+        n, m, percent = int(draw.integers(1, 120)), int(draw.integers(1, 120)), int(draw.choice([50, 75, 90]))
+        common = -(-percent * (n + m) // (100 + percent))  # the fewest that make the sets similar
+        if common <= min(n, m):
+            grams = draw.permutation(n + m - common).astype(np.uint64)
+            one, other = np.sort(grams[:n]), np.sort(np.append(grams[:common], grams[n:]))
+            shared = len(np.intersect1d(first_grams(one, percent), first_grams(other, percent)))
+            assert all(shared > -(-percent * size // 100) * SHARED_FIRST // 100 for size in (n, m))

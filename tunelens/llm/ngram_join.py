@@ -5,8 +5,8 @@ one of the other's n-grams among its first few.  Candidates must meet that condi
 orders at once before their sets are compared.  The steps:
 
 1. Documents with equal sets form a class; classes are what is joined.
-2. Rarest n-grams come first in the orders.  A class whose first n-grams occur nowhere else has no
-   partner at all, which settles most classes.  Only hashes of n-grams are shuffled for this.
+2. Under one fixed order, a class with a partner has several of its first n-grams among the partner's first ones.
+   Counting which first n-grams occur in other classes too settles most classes.  Only their hashes are shuffled for this.
 3. The first n-gram of each class under several orders groups the rest.  Each class is compared with one leader
    of its group, not with all members, which joins up groups of close copies at linear cost.
 4. Classes that still share enough n-grams with other components are joined in full: they are dealt into
@@ -32,6 +32,8 @@ from tunelens.session import freeze
 
 #: n-grams compared by one task at a time, and gathered by a task before it sends them on.
 GRAMS_TOGETHER, GRAMS_SENT = 2_000_000, 3_000_000
+#: First n-grams that two similar sets must share, in percent of the smaller one (one more, so at least one).
+SHARED_FIRST = 10
 #: Seeds of the orders, and under how many of them a class must meet its leader.
 ORDERS, MEETINGS = (1, 2, 3), 2
 #: Classes in a block of the full join.
@@ -55,11 +57,22 @@ def set_table(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(build, f"key {docs.schema['key'].dataType.simpleString()}, unkeyed long, n long, fp long")
 
 
-def shared_counts(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """(fp, shared): at least how many n-grams of a set occur in other sets too.
+def first_grams(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest n-grams of a sorted set: as many as it may have alone, and those it must share.
+
+    Of the smallest common n-grams of two similar sets, the k-th has at most k - 1 common ones before it, and those that its
+    set has alone.  So both sets hold among their first ones as many common ones as the smaller set must share.
+    """
+    alone = len(grams) * (100 - percent) // 100
+    return grams[:alone + 1 + len(grams) * SHARED_FIRST // 100]
+
+
+def shared_counts(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """(fp, shared): at least how many of a set's ``first_grams`` are among those of other sets too.
 
     N-grams are dealt into buckets by hash, packed.  One that several sets of a task hold is sent once, without
-    its owners, so a passage of many documents does not fill a bucket.
+    its owners, so a passage of many documents does not fill a bucket.  The counts of each bucket are packed as
+    well and added up by set.
     """
 
     def pack(fps: list[int], sets: list[np.ndarray]) -> Iterator[dict]:
@@ -98,8 +111,8 @@ def shared_counts(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                     if len(s) and (fp := fingerprint(s)) not in seen:
                         seen.add(fp)
                         fps.append(fp)
-                        sets.append(s)
-                        held += len(s)
+                        sets.append(first_grams(s, percent))
+                        held += len(sets[-1])
                 if held >= GRAMS_SENT:
                     yield packed()
                     fps, sets, held = [], [], 0
@@ -110,7 +123,7 @@ def shared_counts(docs: DataFrame, width: int, buckets: int) -> DataFrame:
         counted = sent[sent["grams"].str.len() == 0]
         sent = sent[sent["grams"].str.len() > 0]
         known = [np.frombuffer(b"".join(counted[c]), t) for c, t in (("owners", np.int64), ("counts", np.uint32))]
-        out = [pd.DataFrame({"fp": known[0], "shared": known[1].astype(np.int64)})]
+        fps, shared = [known[0]], [known[1]]
         if len(sent):
             owners, counts, grams = (np.frombuffer(b"".join(sent[c]), t) for c, t in (("owners", np.int64), ("counts", np.uint32), ("grams", np.uint32)))
             names, number = np.unique(owners, return_inverse=True)
@@ -118,12 +131,24 @@ def shared_counts(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             gram, owner = held >> np.uint64(32), (held & np.uint64(0xFFFFFFFF)).astype(np.int64)
             same = gram[1:] == gram[:-1]
             found = np.bincount(owner[np.append(same, False) | np.append(False, same)], minlength=len(names))
-            out.append(pd.DataFrame({"fp": names, "shared": found})[(found > 0) & (names != 0)])
-        return pd.concat(out)
+            told = (found > 0) & (names != 0)
+            fps.append(names[told])
+            shared.append(found[told].astype(np.uint32))
+        fps, shared = np.concatenate(fps), np.concatenate(shared)
+        order = np.argsort(fps % buckets, kind="stable")
+        parts, starts = np.unique((fps % buckets)[order], return_index=True)
+        packed = [[x.tobytes() for x in np.split(c[order], starts[1:])] for c in (fps, shared)]
+        return pd.DataFrame({"part": parts, "owners": packed[0][:len(parts)], "counts": packed[1][:len(parts)]})
+
+    def add(told: pd.DataFrame) -> pd.DataFrame:
+        owners, counts = (np.frombuffer(b"".join(told[c]), t) for c, t in (("owners", np.int64), ("counts", np.uint32)))
+        fps, number = np.unique(owners, return_inverse=True)
+        return pd.DataFrame({"fp": fps, "shared": np.bincount(number, counts, len(fps)).astype(np.int64)})
 
     schema = pa.schema([("bucket", pa.int64()), ("owners", pa.binary()), ("counts", pa.binary()), ("grams", pa.binary())])
     sent = docs.select("text").mapInArrow(send, "bucket long, owners binary, counts binary, grams binary")
-    return sent.groupBy("bucket").applyInPandas(meet, "fp long, shared long").groupBy("fp").agg(F.sum("shared").alias("shared"))
+    told = sent.groupBy("bucket").applyInPandas(meet, "part long, owners binary, counts binary")
+    return told.groupBy("part").applyInPandas(add, "fp long, shared long")
 
 
 def similar(common: Column, n: Column, m: Column, percent: int) -> Column:
@@ -261,8 +286,9 @@ def join_similar(docs: DataFrame, key: str = "doc_id", width: int = 5, percent:
     members = freeze(set_table(docs, width), "shingle-sets")
     classes = members.where("n > 0").groupBy("fp", "n").agg(F.min("key").alias("key"), F.min("unkeyed").alias("unkeyed"))
     total = classes.agg(F.sum("n")).first()[0] or 0
-    shared = shared_counts(docs, width, 1 + total // GRAMS_TOGETHER)
-    matched = classes.join(shared, "fp").where(100 * F.col("shared") >= percent * F.col("n")).select(
+    shared = shared_counts(docs, width, percent, 1 + total * (100 - percent + SHARED_FIRST) // 100 // GRAMS_TOGETHER)
+    smallest = F.ceil(percent * F.col("n") / 100)  # size of a similar set
+    matched = classes.join(shared, "fp").where(F.col("shared") > F.floor(smallest * SHARED_FIRST / 100)).select(
         "fp", F.col("key").alias("first"), F.when(F.col("key").isNull(), F.col("unkeyed")).alias("first_unkeyed"))
     same = F.col("key").eqNullSafe(F.col("first")) & F.col("unkeyed").eqNullSafe(F.col("first_unkeyed"))
 
