@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tunelens.ml.recommender import fit_als, rank_recommendations, recommend_unseen, recommend_with_ties
 from tunelens.session import reuse
@@ -37,11 +38,26 @@ def test_replaced_file_leads_to_a_new_build(spark):
 
 
 def test_delimited_text_keeps_every_string(spark):
-    values = [" a ", "", None, 'say "x"', "two\nlines", "a,b", "back\\slash"]
+    values = [" a ", "", None, 'say "x"', "two\nlines", "a,b", "back\\slash", "\\N", "%00", "%2C", "100%", "\r", '"']
     df = spark.createDataFrame(list(enumerate(values)), "n int, v string")
     path = os.path.join(tempfile.mkdtemp(), "out")
     write_delimited(df, path, header=True)
-    assert sorted(map(tuple, read_with_header(spark, path, df.schema).collect())) == list(enumerate(values))
+    back = read_with_header(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect())) == list(enumerate(values))
+
+
+def test_one_large_delimited_file_is_read_by_several_tasks(spark):
+    df = spark.range(40_000).select("id", F.concat(F.lit("two\nlines, "), "id").alias("v"))
+    path = os.path.join(tempfile.mkdtemp(), "out")
+    write_delimited(df.coalesce(1), path, header=True, sep="\t")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        back = read_with_header(spark, path, df.schema, sep="\t")
+        assert back.select(F.spark_partition_id()).distinct().count() > 2
+        assert back.exceptAll(df).count() == 0 and back.count() == 40_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_unknown_sidecar_type_fails_at_once(spark):

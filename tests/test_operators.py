@@ -8,6 +8,8 @@ import math
 import os
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -169,6 +171,16 @@ def test_correlation_matrix_handles_constant_columns(spark):
     assert [(p["attr_a"], p["attr_b"]) for p in pairs] == [("a", "b")]
 
 
+def test_rank_correlation_of_a_value_that_most_rows_share(spark):
+    draw = np.random.default_rng(4)
+    x = np.where(draw.random((900, 3)) < 0.7, 2.0, draw.integers(-4, 9, (900, 3)) / 2)
+    x[:, 1] += x[:, 0]
+    df = spark.createDataFrame([*map(tuple, x.tolist()), (None, 1.0, 1.0)], "a double, b double, c double").repartition(7)
+    got = {(r["attr_a"], r["attr_b"]): r["corr"] for r in agg.correlation_matrix(df, ["a", "b", "c"], "spearman").collect()}
+    wanted = pd.DataFrame(x, columns=["a", "b", "c"]).rank().corr()
+    assert all(abs(r - wanted.loc[a, b]) < 1e-12 for (a, b), r in got.items()) and len(got) == 9
+
+
 def test_classification_metrics_example(spark):
     rows = [(1, 1)] * 2 + [(1, 0)] * 1 + [(0, 1)] * 2 + [(0, 0)] * 5
     pred = spark.createDataFrame(rows, "label int, prediction int")

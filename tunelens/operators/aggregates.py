@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,9 +162,30 @@ def _describe(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def average_ranks(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One vector ``_v`` for each row: the rank of each of ``cols`` among all rows, equal values sharing their average.
+
+    ``cols`` must hold no nulls.  Ranks come from a range-partitioned histogram of (column, value), so a value that most
+    rows share is one entry there, and joining it back is a join whose large partitions Spark splits.
+    """
+    rows = freeze(rows.select(F.monotonically_increasing_id().alias("_row"), F.array(*cols).alias("_all")), "ranked-rows")
+    values = rows.select("_row", F.posexplode("_all").alias("_c", "_x"))
+    hist = values.groupBy("_c", "_x").agg(F.count(F.lit(1)).alias("_n"))
+    hist = freeze(hist.repartitionByRange("_c", "_x").withColumn("_pid", F.spark_partition_id()), "histogram")
+    before = Window.partitionBy("_c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    offsets = (hist.groupBy("_c", "_pid").agg(F.sum("_n").alias("_size"))
+               .select("_c", "_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off")))
+    running = Window.partitionBy("_c", "_pid").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = (hist.withColumn("_upto", F.sum("_n").over(running)).join(offsets, ["_c", "_pid"])
+             .select("_c", "_x", (F.col("_off") + F.col("_upto") - (F.col("_n") - 1) / 2).alias("_rank")))
+    ranked = values.join(ranks, ["_c", "_x"]).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_c", "_rank"))).alias("_r"))
+    return ranked.select(array_to_vector(F.col("_r")["_rank"]).alias("_v"))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearson") -> DataFrame:
     """All-pairs correlation, in long form (attr_a, attr_b, corr), over complete rows.
 
+    ``method`` is "pearson", or "spearman" for the correlation of average ranks.
     Rows with a null or NaN in any of ``cols`` are left out first.  The matrix is
     computed by one distributed pass (MLlib); only the column-by-column result
     reaches the driver.  A constant column, or fewer than two rows, gives null;
@@ -181,7 +203,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearso
     constant = [low == high for low, high in zip(stats["min"], stats["max"], strict=True)] if stats else []
     values: list[list[float | None]] = [[None] * len(cols) for _ in cols]
     if n >= 2:
-        matrix = Correlation.corr(vectors, "_v", method).head()[0].toArray()
+        if method == "spearman":
+            vectors = average_ranks(complete, cols)
+        matrix = Correlation.corr(vectors, "_v").head()[0].toArray()
         for i in range(len(cols)):
             for j in range(len(cols)):
                 v = float(matrix[i, j])

@@ -320,7 +320,6 @@ def delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     name with declared types."""
     totals = user_play_totals_frame(spark, data_dir)
     path = new_work_path(spark, "user_play_totals_roundtrip")
-    # a null is written as an empty field and an empty string as "", so both survive
     write_delimited(totals, path, header=True)
     schema = StructType([StructField("user_id", StringType()), StructField("total_plays", LongType())])
     return read_with_header(spark, path, schema)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tunelens.functions.columns import dataset_of_path
 
@@ -28,46 +30,69 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path)
 
 
-#: Written and read alike, so that every string survives: null is ``\\N``, an empty string is quoted, quotes are doubled.
-EXACT_TEXT = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Written and read alike: a null is ``%00``, which no coded string looks like, and an empty string is quoted.
+EXACT_TEXT = {"nullValue": "%00", "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def codes_for(sep: str) -> dict[str, str]:
+    """What stands for characters that would end a field or a line; the last entry keeps the others apart from text that looks like them."""
+    return {c: f"%{ord(c):02X}" for c in [*sep, "\n", "\r", '"', "%"]}
+
+
+def coded(value: Column, codes: dict[str, str]) -> Column:
+    """A string with codes in place of characters; ``decoded`` gives it back."""
+    for character, code in reversed(codes.items()):
+        value = F.replace(value, F.lit(character), F.lit(code))
+    return value
+
+
+def decoded(value: Column, codes: dict[str, str]) -> Column:
+    """The string that ``coded`` was given."""
+    for character, code in codes.items():
+        value = F.replace(value, F.lit(code), F.lit(character))
+    return value
+
+
+def each_string(df: DataFrame, change: Callable[[Column, dict[str, str]], Column], codes: dict[str, str]) -> DataFrame:
+    """``df`` with ``change`` applied to its string columns."""
+    names = [f"`{f.name.replace('`', '``')}`" for f in df.schema]
+    return df.select(*(change(F.col(n), codes).alias(f.name) if isinstance(f.dataType, StringType) else n
+                       for n, f in zip(names, df.schema, strict=True)))
 
 
 def read_with_header(spark: SparkSession, path: str, schema: StructType | None = None,
                      sep: str = ",") -> DataFrame:
-    """Reload delimited text by header name.
+    """Reload text that ``write_delimited`` wrote, by header name.
 
+    Every line break ends a row, so large files are split between tasks.
     With ``schema`` the columns are typed as declared (matched by header name, so
     numbers come back as numbers); without it every column is a string.
     """
-    reader = spark.read.options(**EXACT_TEXT).option("multiLine", True).option("header", True).option("sep", sep)
+    reader = spark.read.options(**EXACT_TEXT).option("header", True).option("sep", sep)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+    return each_string(reader.csv(path), decoded, codes_for(sep))
 
 
 def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = ",") -> None:
     """Write a folder of delimited parts; fails if ``path`` already exists.
 
+    In strings, separators, line breaks, quotes and percent signs are written as codes like ``%0A``, so every string survives.
     Vector columns must be flattened to arrays or scalars first.
     """
-    (df.write.mode("errorifexists").options(**EXACT_TEXT)
+    (each_string(df, coded, codes_for(sep)).write.mode("errorifexists").options(**EXACT_TEXT)
      .option("header", header)
      .option("sep", sep)
      .csv(path))
 
 
-#: What stands for characters that would end a field or a line; the last entry keeps the others apart from text that looks like them.
+#: Codes in tab-delimited lines.
 ESCAPES = {"\t": "%09", "\n": "%0A", "\r": "%0D", "%": "%25"}
 
 
 def escaped_line(columns: list[Column]) -> Column:
     """The string ``columns`` as one tab-delimited line; a null is an empty field."""
-    def escape(value: Column) -> Column:
-        for character, code in reversed(ESCAPES.items()):
-            value = F.replace(value, F.lit(character), F.lit(code))
-        return F.coalesce(value, F.lit(""))
-
-    return F.concat_ws("\t", *map(escape, columns))
+    return F.concat_ws("\t", *(F.coalesce(coded(c, ESCAPES), F.lit("")) for c in columns))
 
 
 def read_escaped(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
@@ -80,9 +105,7 @@ def read_escaped(spark: SparkSession, path: str, schema: StructType, partition:
 
     def typed(i: int, field: StructField) -> Column:
         value = F.nullif(F.get(fields, F.lit(i)), F.lit(""))
-        for character, code in ESCAPES.items():
-            value = F.replace(value, F.lit(code), F.lit(character))
-        return value.try_cast(field.dataType).alias(field.name)
+        return decoded(value, ESCAPES).try_cast(field.dataType).alias(field.name)
 
     held = [f for f in schema if f.name != partition]
     return lines.select(*(typed(i, f) for i, f in enumerate(held)), partition).select(*schema.names)
