@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck
-from tunelens.plans.deliveries import MERGE_LISTEN_DELIVERIES_SQL, clean_text_deliveries, merge_deliveries, merge_listen_deliveries
+from tunelens.plans.deliveries import (
+    MERGE_LISTEN_DELIVERIES_SQL,
+    clean_text_deliveries,
+    current_counts,
+    current_parts,
+    merge_deliveries,
+    merge_into,
+    merge_listen_deliveries,
+)
 from tunelens.sources.text import escaped_line
 
 LISTENS = "user_id string, song_id string, play_count int, source_file string"
@@ -33,6 +41,22 @@ def test_order_and_repeats_of_merges_do_not_matter(spark):
     assert rows(merge_deliveries(merge_deliveries(merge_deliveries(c, b), a), b)) == expected
 
 
+def test_a_small_delivery_rewrites_only_its_parts(spark, tmp_path):
+    folder = f"{tmp_path}/counts"
+    first = spark.range(200).select(F.format_string("u%d", "id").alias("user_id"), F.lit("s").alias("song_id"), F.lit(1).alias("play_count"), F.lit("a").alias("source_file"))
+    merge_into(spark, folder, first, parts=8)
+    before = current_parts(spark, folder)
+    (tmp_path / "counts" / "00000001-8" / "part=3").mkdir(parents=True)  # left by a merge that was cut short
+    second = spark.createDataFrame([("u7", "s", 5, "b"), (None, "s", 5, "b")], LISTENS)
+    for _ in range(2):
+        merge_into(spark, folder, second)
+    after = current_parts(spark, folder)
+    assert len(before) == 8 and sum(before[p] != after[p] for p in before) == 1
+    assert rows(current_counts(spark, folder)) == rows(merge_deliveries(first, second))
+    merge_into(spark, folder, second.limit(0))
+    assert current_parts(spark, folder) == after
+
+
 def test_text_keeps_every_id(spark, tmp_path):
     # made up for the test: ids with what ends fields and lines, with codes that look escaped, and padded ones
     ids = ["a\tb", "a\nb", "a\r\nb", "%09", "%2509", '"q"', "\\t", " s ", "é", "?"]

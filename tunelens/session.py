@@ -50,6 +50,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``, sorted; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return sorted(f.getPath().getName() for f in found)
+
+
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total stored bytes under ``paths``, from file-system metadata only."""
     jvm = spark.sparkContext._jvm
