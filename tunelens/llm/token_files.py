@@ -43,7 +43,7 @@ WHITE = "\t-\r \x85\xa0  -     　"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 LATIN_UNIT, LATIN_PARTS = re.compile(f" ?[!-~{LATIN}]+"), re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^ 0-9{LATIN}]+")
 #: Byte-level models write a byte as the Latin-1 character of its number if that is visible, else as the next character from 256 on.
-BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate([*range(33), *range(127, 161), 173])}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Bytes of ids handed to Spark at once.
 BATCH_BYTES = 8_000_000
 
@@ -53,7 +53,7 @@ def latin_encoder(model: models.Model) -> Callable[[str], list[int] | None]:
 
     def encode(unit: str) -> list[int] | None:
         if unit.isascii() and unit.removeprefix(" ").isalpha():  # most units: one word, of letters that stand for themselves
-            return [t.id for t in model.tokenize(unit.replace(" ", BYTE_LETTERS[32]))]
+            return [t.id for t in model.tokenize(unit.replace(" ", chr(BYTE_LETTERS[32])))]
         if not LATIN_UNIT.fullmatch(unit):
             return None
         return [t.id for part in LATIN_PARTS.findall(unit) for t in model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))]
