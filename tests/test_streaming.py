@@ -58,3 +58,17 @@ def test_stream_cleans_and_totals_survive_restart(spark):
     assert cleaned == expected
     totals = {r["user_id"]: r["total_plays"] for r in current_totals(spark, tsink, "user_id").collect()}
     assert totals == {"u1": 6, "u2": 6, "u3": None, None: 4}
+
+
+def test_small_files_share_a_batch(spark):
+    root = tempfile.mkdtemp()
+    source, sink, ckpt = (os.path.join(root, n) for n in ("in", "clean", "ckpt"))
+    os.makedirs(source)
+    reported = spark.createDataFrame([("SOBAD", "TR1")], "song_id string, track_id string")
+    for i in range(4):
+        _deliver(spark, [(f"u{i}", "SOX", i, "a"), (f"u{i}", "SOBAD", i, "a")], source, i)
+    query = start_clean_listens(spark, source, reported, reported.limit(0), sink, ckpt)
+    _run(query)
+    # each batch goes through the whole report: there must not be one for each file
+    assert query.lastProgress["batchId"] == 0
+    assert {r["user_id"] for r in spark.read.parquet(sink).collect()} == {"u0", "u1", "u2", "u3"}

@@ -12,31 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelens.plans.reports import remove_reported_songs
-from tunelens.session import path_exists
+from tunelens.operators.joins import blocked_keys, exclude_keys
+from tunelens.session import freeze, path_exists
 from tunelens.sources.tables import SCHEMAS
 
 # Keyed state of the running totals lives in RocksDB, off the JVM heap, so a
 # million keys per partition do not pressure executor memory.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Stored bytes of arriving files that one batch takes.
+BATCH_BYTES = 1 << 30
 
 
 def start_clean_listens(spark: SparkSession, source_dir: str, mismatches: DataFrame, accepted: DataFrame,
-                        sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+                        sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                         source_format: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Clean listens files as they arrive in ``source_dir`` and append the kept
     rows to the Parquet table at ``sink_dir``.
 
-    Files are read with the declared listens schema, oldest first,
-    ``files_per_batch`` at a time.  Reported songs (``mismatches`` less
+    Files are read with the declared listens schema, oldest first, ``files_per_batch`` at a time
+    or else as many as hold ``BATCH_BYTES``.  Reported songs (``mismatches`` less
     ``accepted``, both static (song_id, ...) tables) are removed with a
-    stream-static anti-join.  The file sink commits each batch atomically with
+    stream-static anti-join.  Every batch goes through the whole report, so batches are sized by
+    bytes: many small files do not multiply that work.  The report is read once when the
+    stream starts.  The file sink commits each batch atomically with
     the checkpoint, which makes the output exactly-once.
     """
-    stream = (spark.readStream.schema(SCHEMAS["listens"])
-              .option("maxFilesPerTrigger", files_per_batch)
-              .format(source_format).load(source_dir))
-    cleaned = remove_reported_songs(stream, mismatches, accepted).select(*SCHEMAS["listens"].fieldNames())
+    limit = {"maxBytesPerTrigger": BATCH_BYTES} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    stream = spark.readStream.schema(SCHEMAS["listens"]).options(**limit).format(source_format).load(source_dir)
+    reported = freeze(blocked_keys(mismatches, "song_id", accepted).distinct(), "reported-songs")
+    cleaned = exclude_keys(stream, reported, on="song_id", blocked_key="_key").select(*SCHEMAS["listens"].fieldNames())
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
