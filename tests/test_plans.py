@@ -115,3 +115,18 @@ def test_exact_quantiles_order_values_within_partitions(spark):
     assert tuple(found.head()) == (249, 899)
     for child in _single_partition_children(executed(found)):
         assert child.startswith("HashAggregate")
+
+
+def test_long_report_lists_do_not_sort_the_listens(spark):
+    from tunelens.operators.joins import exclude_keys
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(5000).selectExpr("id % 700 AS song_id", "id")
+        kept = exclude_keys(rows, spark.range(0, 700, 2).selectExpr("id AS song_id"), on="song_id")
+        assert {r["song_id"] % 2 for r in kept.collect()} == {1}
+        final = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
