@@ -130,3 +130,12 @@ def test_long_report_lists_do_not_sort_the_listens(spark):
         assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_pruning_reads_the_report_for_the_songs_only(spark, sf001):
+    from tunelens.plans import activity
+
+    pruned = activity.pruned_listens_frame(spark, sf001)
+    assert "mismatch_lines" not in pruned._jdf.queryExecution().toString()
+    clean = activity.clean_listens_frame(spark, sf001)
+    assert pruned.count() > 0 and pruned.exceptAll(clean).isEmpty()

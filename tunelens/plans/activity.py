@@ -134,7 +134,8 @@ def approx_activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pruned_listens_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    pruned, _ = agg.prune_inactive(_clean(spark, data_dir), "user_id", "song_id", "play_count",
+    # songs of the per-key tables are clean already, so keeping those songs leaves no reported one: no second pass for them
+    pruned, _ = agg.prune_inactive(read_table(spark, data_dir, "listens"), "user_id", "song_id", "play_count",
                                    PRUNE_FRACTION, per_key=_per_key(spark, data_dir))
     return pruned
 
