@@ -7,6 +7,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from tunelens.llm.language_id import identify_languages, keep_identified
 from tunelens.llm.piece_codec import encode_pieces
 from tunelens.llm.token_counts import count_tokens
 from tunelens.llm.token_files import TokenFile, encoder_for, read_token_files, write_token_files
-from tunelens.session import new_work_path
+from tunelens.session import PYTHON_BATCH_SETTING, new_work_path
 
 PIECES, BYTES = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.json")
 # made up for the tests: control strings, odd blanks, long runs
@@ -138,3 +139,15 @@ def test_latin_units_have_the_ids_of_the_whole_tokenizer():
     ids, sizes, _ = encoder.encode(texts)
     wanted = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [e.ids for e in wanted]
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset(PYTHON_BATCH_SETTING)
+    docs = spark.range(0, 4000, 1, 1).select("id", F.repeat(F.lit("word "), 1000).alias("text"), F.lit("en").alias("lang"))
+    identify_languages(docs, "id")
+    largest = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").agg(F.max("size")).first()[0]
+    assert largest < 8 << 20
+    spark.conf.set(PYTHON_BATCH_SETTING, "1m")  # a session's own choice is kept
+    identify_languages(docs, "id")
+    assert spark.conf.get(PYTHON_BATCH_SETTING) == "1m"
+    spark.conf.unset(PYTHON_BATCH_SETTING)

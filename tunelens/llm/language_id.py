@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tunelens.llm.common import free_name, read_columns
 from tunelens.llm.token_counts import portions
+from tunelens.session import prefer_small_batches
 
 UNDETERMINED = "und"
 #: Hashed features, words labelled in one chain, and words whose scores a worker remembers.
@@ -226,6 +227,7 @@ def identify_languages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     Only the text is used to predict.  Ties go to the language that comes first in the alphabet.  Repeated
     rows are judged alike.  An empty table gives an empty result.  Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     field = train_language_field(docs.where(~held_out(F.col(key))).select("text", "lang"))
     said = docs.select(key, held_out(F.col(key)).alias("held_out"), language(F.col("text"), field).alias("said"))
     return said.select(key, "held_out", F.col("said.lang").alias("lang_pred"), "said.score")
@@ -239,6 +241,7 @@ def keep_identified(docs: DataFrame, key: str = "doc_id", least_sure: float = 0.
     languages stays.  ``least_score`` of that way is enough if the words agree on one language.  With one known language, or none for want of labels, nothing can be told apart and all texts
     with a letter stay.
     """
+    prefer_small_batches(docs.sparkSession)
     field = train_language_field(docs.where(~held_out(F.col(key))).select("text", "lang"))
     if field is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -28,7 +28,7 @@ from tunelens.llm.common import read_columns
 from tunelens.llm.components import connected_components
 from tunelens.llm.shingles import mix, shingle_sets
 from tunelens.llm.token_counts import portions
-from tunelens.session import freeze
+from tunelens.session import freeze, prefer_small_batches
 
 #: n-grams compared by one task at a time, and gathered by a task before it sends them on.
 GRAMS_TOGETHER, GRAMS_SENT = 2_000_000, 3_000_000
@@ -54,6 +54,7 @@ def set_table(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([fingerprint(s) for s in sets], pa.int64())], names=["key", "unkeyed", "n", "fp"])
 
+    prefer_small_batches(docs.sparkSession)
     return docs.mapInArrow(build, f"key {docs.schema['key'].dataType.simpleString()}, unkeyed long, n long, fp long")
 
 

@@ -23,6 +23,10 @@ from tunelens.llm.common import read_columns, tokenizer_file
 from tunelens.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, PieceModel, read_piece_model
 from tunelens.llm.token_counts import portions
 from tunelens.llm.unit_encoder import UnitEncoder
+from tunelens.session import prefer_small_batches
+
+#: Characters of text handled at once.
+AT_ONCE = 500_000
 
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
@@ -97,7 +101,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id") -> Data
         codec = codec_for(model_path)
         for batch in batches:
             at = 0
-            for texts in portions(batch.column(1).to_pylist()):
+            for texts in portions(batch.column(1).to_pylist(), AT_ONCE):
                 ids, sizes, agrees = codec.encode(texts)
                 ends = np.append(0, np.cumsum(sizes))
                 back = codec.decode([ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)])
@@ -108,6 +112,7 @@ def encode_pieces(docs: DataFrame, model_path: str, key: str = "doc_id") -> Data
                 at += len(texts)
 
     key_type = docs.schema[key].dataType.simpleString()
+    prefer_small_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     coded = rows.mapInArrow(encode, f"key {key_type}, ids array<int>, n_tokens long, agrees boolean, round_trip boolean")
     return coded.withColumnRenamed("key", key)
